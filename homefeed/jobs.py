@@ -395,7 +395,8 @@ def distinct_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lookup_single_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged row with its broker key."""
     rows = _staged(spark, tables_dir).select("property_id", "list_date", "broker", "run_date")
-    return joins.lookup_key(rows, _t(spark, tables_dir, "dim_broker"), ["broker"], "sk_broker")
+    out = joins.lookup_key(rows, _t(spark, tables_dir, "dim_broker"), ["broker"], "sk_broker")
+    return out.select("property_id", "list_date", "broker", "run_date", "sk_broker")
 
 
 def lookup_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:

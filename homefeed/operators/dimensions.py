@@ -176,3 +176,91 @@ def member_text(spec: specs.DimensionSpec) -> Column:
     if len(spec.key_cols) == 1:
         return F.col(spec.key_cols[0]).cast("string")
     return F.concat_ws("|", *[F.col(c) for c in spec.key_cols])
+
+
+# DuckDB statements of a day's dimension growth, used as test oracles.
+def _duck_key_exprs(spec: specs.DimensionSpec) -> list[str]:
+    """How each natural-key column is read from a normalised DuckDB day batch."""
+    return ["year_int AS year_built" if c == "year_built" else c for c in spec.key_cols]
+
+
+def duck_new_members(spec: specs.DimensionSpec, day: str, batch_sql: str) -> str:
+    """DuckDB rows a day adds to a dimension (same numbering rule as ``day_delta``)."""
+    keys = ", ".join(_duck_key_exprs(spec))
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in spec.key_cols)
+    match = " AND ".join(f"d.{c} = k.{c}" for c in spec.key_cols)
+    order = ", ".join(spec.order_cols)
+    extra = []
+    for name, _ in spec.derived:
+        extra.append("CAST(date_trunc('month', date) AS DATE) AS month" if name == "month"
+                     else "CAST(year(date) AS INTEGER) AS year")
+    if spec.has_insert_date:
+        extra.append(f"DATE '{day}' AS insert_date")
+    cols = ", ".join([*spec.key_cols, *extra])
+    return f"""
+WITH b AS ({batch_sql}),
+k AS (SELECT DISTINCT * FROM (SELECT {keys} FROM b) WHERE {not_null}),
+n AS (SELECT * FROM k WHERE NOT EXISTS (SELECT 1 FROM {spec.name} d WHERE {match}))
+SELECT CAST((SELECT COALESCE(MAX({spec.sk_col}), 0) FROM {spec.name}) + row_number() OVER (ORDER BY {order}) AS BIGINT)
+  AS {spec.sk_col}, {cols}
+FROM n
+"""
+
+
+SURROGATE_KEYS_SQL = """
+SELECT broker, CAST((SELECT COALESCE(MAX(sk_broker), 0) FROM dim_broker) + row_number() OVER (ORDER BY broker) AS BIGINT) AS sk
+FROM (SELECT DISTINCT broker FROM property_staging WHERE broker IS NOT NULL)
+"""
+
+LARGE_DELTA_KEYS_SQL = """
+SELECT o_orderkey, CAST(row_number() OVER (ORDER BY o_orderkey) AS BIGINT) AS sk FROM orders
+"""
+
+DISTINCT_MEMBERS_SQL = "SELECT DISTINCT state, county, city, postal_code FROM property_staging"
+
+DROP_NULL_KEYS_SQL = """
+SELECT state, county, city, postal_code FROM property_staging
+WHERE state IS NOT NULL AND county IS NOT NULL AND city IS NOT NULL AND postal_code IS NOT NULL
+"""
+
+KEY_OFFSET_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS dimension, CAST(COALESCE(MAX({s.sk_col}), 0) AS BIGINT) AS max_key FROM {s.name}"
+    for s in specs.DIMENSIONS
+)
+
+NEW_MEMBERS_SQL = """
+SELECT DISTINCT broker FROM property_staging p
+WHERE run_date = DATE '2024-03-05' AND broker IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_broker d WHERE d.broker = p.broker)
+"""
+
+
+def _duck_day_members(spec: specs.DimensionSpec, day: str) -> str:
+    from homefeed.operators.normalize import duck_day_batch
+    return duck_new_members(spec, day, duck_day_batch(day))
+
+
+DIM_DATE_SQL = _duck_day_members(specs.DIM_DATE, "2024-03-05")
+DIM_BROKER_SQL = _duck_day_members(specs.DIM_BROKER, "2024-03-05")
+DIM_TYPE_SQL = _duck_day_members(specs.DIM_TYPE, "2024-03-05")
+DIM_YEAR_BUILT_SQL = _duck_day_members(specs.DIM_YEAR_BUILT, "2024-03-05")
+DIM_LOCATION_SQL = _duck_day_members(specs.DIM_LOCATION, "2024-03-05")
+
+_DUCK_MEMBER_TEXT = {
+    "dim_date": "strftime(date, '%Y-%m-%d')",
+    "dim_broker": "broker",
+    "dim_type": "type",
+    "dim_year_built": "CAST(year_built AS VARCHAR)",
+    "dim_location": "concat_ws('|', state, county, city, postal_code)",
+}
+
+INCREMENTAL_DIMENSION_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS dimension, {s.sk_col} AS sk, {_DUCK_MEMBER_TEXT[s.name]} AS member, "
+    f"DATE '2024-03-05' AS insert_date FROM ({_duck_day_members(s, '2024-03-05')})"
+    for s in specs.DIMENSIONS
+)
+
+NEW_MEMBER_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS dimension, COUNT(*) AS new_members FROM ({_duck_day_members(s, '2024-03-05')})"
+    for s in specs.DIMENSIONS
+)

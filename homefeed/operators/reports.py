@@ -211,3 +211,108 @@ def key_offsets(dims: dict[str, DataFrame]) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+# DuckDB statements of the reports, used as test oracles.
+_DUCK_LISTING_DAY = "TRY_CAST(split_part(replace(replace(list_date, 'T', ' '), 'Z', ''), ' ', 1) AS DATE)"
+
+LATE_LISTING_REPORT_SQL = f"""
+SELECT run_date, lag_days, COUNT(*) AS rows FROM (
+  SELECT run_date, CAST(run_date - {_DUCK_LISTING_DAY} AS INTEGER) AS lag_days FROM property_staging
+) WHERE lag_days IS NULL OR lag_days <> 0 GROUP BY run_date, lag_days
+"""
+
+DUPLICATE_LISTING_REPORT_SQL = """
+SELECT run_date, property_id, SUM(n) AS rows, COUNT(*) AS versions FROM (
+  SELECT property_staging.*, COUNT(*) AS n FROM property_staging WHERE property_id IS NOT NULL
+  GROUP BY ALL
+) GROUP BY run_date, property_id HAVING SUM(n) > 1
+"""
+
+FACT_DUPLICATE_REPORT_SQL = """
+SELECT insert_date, SUM(n) AS rows, COUNT(*) AS distinct_rows, SUM(n) - COUNT(*) AS repeated FROM (
+  SELECT insert_date, list_time, property_id, name, list_price, feature, photo, line, status, total_sqft,
+    building_sqft, baths, stories, beds, garage, tax_id, sk_date, sk_location, sk_type, sk_year_built,
+    sk_broker, COUNT(*) AS n
+  FROM fact_property_listing GROUP BY ALL
+) GROUP BY insert_date
+"""
+
+
+def _duck_integrity(name: str, sk: str, keys: str) -> str:
+    return f"""
+SELECT '{name}' AS dimension, COUNT(*) AS rows, COUNT(DISTINCT {sk}) AS distinct_keys,
+  CAST(MIN({sk}) AS BIGINT) AS min_key, CAST(MAX({sk}) AS BIGINT) AS max_key,
+  (COUNT(*) = 0 OR (COUNT(DISTINCT {sk}) = COUNT(*) AND MAX({sk}) = COUNT(*) AND MIN({sk}) = 1)) AS dense,
+  COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {keys} FROM {name})) AS duplicate_members
+FROM {name}"""
+
+
+DIMENSION_INTEGRITY_CHECK_SQL = " UNION ALL ".join(
+    _duck_integrity(s.name, s.sk_col, ", ".join(s.key_cols)) for s in specs.DIMENSIONS
+)
+
+ORPHAN_FACT_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{sk}' AS key_column,
+  CAST(COUNT(*) FILTER (WHERE f.{sk} IS NOT NULL AND f.{sk} NOT IN (SELECT {s.sk_col} FROM {s.name})) AS BIGINT) AS orphans,
+  CAST(COUNT(*) FILTER (WHERE f.{sk} IS NULL) AS BIGINT) AS null_keys
+FROM fact_property_listing f"""
+    for sk, s in specs.FACT_KEYS
+)
+
+STAR_LISTING_VIEW_SQL = """
+SELECT f.insert_date, f.property_id, f.list_price, f.status, b.broker, t.type, y.year_built,
+  l.state, l.county, l.city, l.postal_code, d.month, d.year
+FROM fact_property_listing f
+LEFT JOIN dim_broker b ON b.sk_broker = f.sk_broker
+LEFT JOIN dim_type t ON t.sk_type = f.sk_type
+LEFT JOIN dim_year_built y ON y.sk_year_built = f.sk_year_built
+LEFT JOIN dim_location l ON l.sk_location = f.sk_location
+LEFT JOIN dim_date d ON d.sk_date = f.sk_date
+"""
+
+LISTINGS_PER_DAY_MARKET_SQL = """
+SELECT f.insert_date, l.state, l.city, f.status, COUNT(*) AS listings
+FROM fact_property_listing f LEFT JOIN dim_location l ON l.sk_location = f.sk_location
+GROUP BY ALL
+"""
+
+BROKER_SHARE_SQL = """
+SELECT b.broker, COUNT(*) AS listings, COUNT(*) / (SELECT COUNT(*) FROM fact_property_listing) AS share
+FROM fact_property_listing f LEFT JOIN dim_broker b ON b.sk_broker = f.sk_broker
+GROUP BY ALL
+"""
+
+PRICE_PER_SQFT_BY_LOCATION_MONTH_SQL = """
+SELECT l.state, l.city, d.month, COUNT(*) AS listings, AVG(f.list_price / f.building_sqft) AS avg_price_per_sqft
+FROM fact_property_listing f
+LEFT JOIN dim_location l ON l.sk_location = f.sk_location
+LEFT JOIN dim_date d ON d.sk_date = f.sk_date
+WHERE f.status = 'for_sale' AND f.list_price > 0 AND f.building_sqft > 0
+GROUP BY ALL
+"""
+
+NEW_MEMBERS_PER_DAY_SQL = " UNION ALL ".join(
+    f"SELECT '{s.name}' AS dimension, {s.delta_col} AS day, COUNT(*) AS members FROM {s.name} GROUP BY ALL"
+    for s in specs.DIMENSIONS
+)
+
+PROPERTY_RELISTINGS_SQL = """
+WITH s AS (
+  SELECT TRY_CAST(property_id AS BIGINT) AS property_id, COUNT(*) AS staged_rows, MIN(run_date) AS first_staged
+  FROM property_staging WHERE regexp_full_match(property_id, '[+-]?[0-9]+') GROUP BY 1
+), f AS (
+  SELECT property_id, COUNT(*) AS fact_rows, MIN(insert_date) AS first_loaded
+  FROM fact_property_listing WHERE property_id IS NOT NULL GROUP BY 1
+)
+SELECT f.property_id, f.fact_rows, s.staged_rows, f.first_loaded, s.first_staged
+FROM f JOIN s ON s.property_id = f.property_id
+"""
+
+FEATURE_TAG_COUNTS_SQL = """
+SELECT tag, COUNT(*) AS listings FROM (
+  SELECT DISTINCT rid, tag FROM (
+    SELECT row_number() OVER () AS rid, unnest(feature) AS tag FROM fact_property_listing
+  )
+) GROUP BY tag
+"""

@@ -127,3 +127,13 @@ def fetch(requests: DataFrame, transport, fetch_id: int, parallelism: int | None
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the project's Parquet tables in a folder of ``<name>.parquet`` files."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+# DuckDB statements of the request grid and run-date stamp, used as test oracles.
+REQUEST_GRID_SQL = """
+SELECT e.endpoint, m.market_id, m.state_code, m.city, 0 AS req_offset, 200 AS req_limit, 'newest' AS sort
+FROM (VALUES ('for_sale'), ('for_rent')) e(endpoint), markets m WHERE m.active
+"""
+RUN_DATE_STAMP_SQL = """
+SELECT response_id, CAST(timezone('UTC', fetched_at) AS DATE) - 1 AS run_date FROM api_responses
+"""

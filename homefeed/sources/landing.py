@@ -103,3 +103,12 @@ def range_scan(staged: DataFrame, start: _dt.date | str, end: _dt.date | str) ->
     """Staged rows of run dates from ``start`` to ``end`` inclusive."""
     s, e = dates.as_date(start), dates.as_date(end)
     return staged.where((F.col("run_date") >= F.lit(s)) & (F.col("run_date") <= F.lit(e)))
+
+
+# DuckDB statements of the scans, used as test oracles.
+STAGING_DAY_SCAN_SQL = "SELECT * FROM property_staging WHERE run_date = DATE '2024-03-15'"
+STAGING_RANGE_SCAN_SQL = (
+    "SELECT * FROM property_staging WHERE run_date BETWEEN DATE '2024-03-08' AND DATE '2024-03-14'"
+)
+LANDING_WRITE_SQL = "SELECT * FROM property_staging WHERE run_date = DATE '2024-03-07'"
+STAGING_LOAD_SQL = "SELECT * FROM property_staging WHERE run_date IN (DATE '2024-03-03', DATE '2024-03-04')"
