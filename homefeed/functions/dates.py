@@ -50,12 +50,13 @@ def listing_instant(c: Column | str) -> Column:
 def utc_time_of_day(ts: Column) -> Column:
     """``HH:mm:ss`` of an instant in UTC, fractional seconds dropped."""
     secs = F.pmod(F.floor(F.unix_micros(ts) / 1_000_000), F.lit(86_400))
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d",
         (secs / 3600).cast("int"),
         ((secs % 3600) / 60).cast("int"),
         (secs % 60).cast("int"),
     )
+    return F.when(ts.isNotNull(), text)
 
 
 def listing_time(c: Column | str) -> Column:
