@@ -42,6 +42,7 @@ class DocumentIndex:
         """Replace each collection's whole contents (columns collection, doc_id, doc, day)."""
         for name in collections:
             rows = docs.where(F.col("collection") == F.lit(name)).select("doc_id", "doc", "day")
+            rows = rows.hint("rebalance", "day")
             rows.write.mode("overwrite").partitionBy("day").parquet(self.collection_path(name))
 
     def read(self, day: _dt.date | None = None) -> DataFrame:

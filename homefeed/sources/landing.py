@@ -43,6 +43,7 @@ class Landing:
     def write_days(self, rows: DataFrame) -> None:
         """Write rows of many run dates at once, replacing only the days present."""
         out = rows.select(*[coerce_column(rows, f.name, f.dataType) for f in specs.STAGING_SCHEMA.fields])
+        out = out.hint("rebalance", "run_date")
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             out.write.mode("overwrite").partitionBy("run_date").parquet(self.root)
 

@@ -98,8 +98,15 @@ class Warehouse:
         return df.select(*[coerce_column(df, f.name, f.dataType) for f in stored.fields])
 
     def append(self, df: DataFrame, name: str) -> None:
-        """Append rows, matching columns by name and coercing them to the declared types."""
-        self.coerced(df, name).write.insertInto(self.name(name))
+        """Append rows, matching columns by name and coercing them to the declared types.
+
+        Rows for the day-partitioned fact table are rebalanced on the day first, so AQE writes
+        files of the advisory size per day and splits a day that holds most of the rows.
+        """
+        rows = self.coerced(df, name)
+        if name == specs.FACT_TABLE:
+            rows = rows.hint("rebalance", "insert_date")
+        rows.write.insertInto(self.name(name))
 
     def replace_fact_day(self, facts: DataFrame, day: _dt.date | str) -> None:
         """Replace one day's fact partition (an empty input leaves the day empty)."""
@@ -118,7 +125,8 @@ class Warehouse:
     def replace_fact_days(self, facts: DataFrame) -> None:
         """Replace the fact partition of every day present in ``facts``; other days stay."""
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            self.coerced(facts, specs.FACT_TABLE).write.insertInto(self.name(specs.FACT_TABLE), overwrite=True)
+            rows = self.coerced(facts, specs.FACT_TABLE).hint("rebalance", "insert_date")
+            rows.write.insertInto(self.name(specs.FACT_TABLE), overwrite=True)
 
     def fact_days(self) -> list[_dt.date]:
         """Days that have a fact partition, read from the catalog rather than the data."""
