@@ -156,7 +156,7 @@ def ingest(responses: DataFrame, run_date: _dt.date | str | None = None,
     if src is responses:
         fetch_scope = responses
     else:
-        fetch_scope = responses.join(src.select("fetch_id").distinct(), "fetch_id", "left_semi")
+        fetch_scope = fetches_of(responses, src)
     good_fetches = fetch_status(fetch_scope).where(~F.col("failed")).select("fetch_id", "fetch_first_at")
 
     accepted = accepted_results_with_start(src, good_fetches)
@@ -166,6 +166,24 @@ def ingest(responses: DataFrame, run_date: _dt.date | str | None = None,
     return latest_fetch_only(flat).select(*specs.STAGING_COLUMNS)
 
 
+def fetches_of(responses: DataFrame, subset: DataFrame) -> DataFrame:
+    """Every response of the fetches that have a response in ``subset``.
+
+    The span of those fetches is found from the light ``fetch_id`` and ``fetched_at`` columns
+    first, so the bodies are read only inside that time range (a range the Parquet scan prunes
+    on), never across the whole archive.
+    """
+    ids = subset.select("fetch_id").distinct()
+    span = (
+        responses.select("fetch_id", "fetched_at").join(ids, "fetch_id", "left_semi")
+        .agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
+    )
+    if span is None or span["lo"] is None:
+        return subset.limit(0)
+    in_span = responses.where(F.col("fetched_at").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    return in_span.join(ids, "fetch_id", "left_semi")
+
+
 def accepted_results_with_start(responses: DataFrame, good_fetches: DataFrame) -> DataFrame:
     """Accepted results of good fetches, each carrying its fetch's first ``fetched_at``."""
     joined = responses.select("response_id", "fetch_id", "fetched_at", "body").join(good_fetches, "fetch_id")
