@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homefeed.llm.texts import runs_of_texts
 from homefeed.sources.feed import read_table
 
 # Contractions, then letters, digits or other marks with one leading space, then white space.
@@ -30,6 +31,7 @@ _WIDE_SPACE = re.compile(r" \s| \Z")
 NO_MERGE = 2**31 - 1
 KNOWN_PIECES = 800_000
 NEW_WORDS = 200_000
+RUN_CHARS = 1 << 23
 
 
 def read_ranks(path: str) -> bytes:
@@ -159,11 +161,11 @@ class BytePairCodec:
             ids.update(zip([w for w, _ in part], replay_merges([d for _, d in part], self.merges)))
         self.known.update((piece, b"".join(map(ids.__getitem__, own))) for piece, own in zip(pieces, words))
 
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+    def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, whose new words go through one replay."""
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        cut = [_pieces(t or "") for t in texts]
+        cut = [_pieces(t) for t in texts]
         self._learn(list(set().union(*cut).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
@@ -194,19 +196,6 @@ def _codec(content: bytes) -> BytePairCodec:
     return _codecs[key]
 
 
-def _runs(texts: pa.Array, most_chars: int = 1 << 23) -> Iterator[list[str | None]]:
-    """The texts in order, in lists of bounded size or of one long text."""
-    run, held = [], 0
-    for value in texts:
-        text = value.as_py()
-        run.append(text)
-        held += len(text or "")
-        if held >= most_chars:
-            yield run
-            run, held = [], 0
-    yield run
-
-
 def encode_text(text: Column, ranks: bytes) -> Column:
     """The ids of a text column, four bytes each."""
 
@@ -214,7 +203,7 @@ def encode_text(text: Column, ranks: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks)
         for batch in batches:
-            yield pa.array([ids for run in _runs(batch) for ids in codec.encode_all(run)], pa.binary())
+            yield pa.array([ids for run in runs_of_texts(batch, RUN_CHARS) for ids in codec.encode_all(run)], pa.binary())
 
     return encode(text)
 
