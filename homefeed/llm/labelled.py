@@ -18,16 +18,21 @@ def held_out(doc_id: str) -> Column:
     return F.coalesce(fold(doc_id) == 0, F.lit(True))
 
 
-def label_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """Texts with their 0/1 label, for at most `rows` labelled ids outside the held-out fold.
+def labelled_ids(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """At most `rows` labelled ids outside the held-out fold, as `_labelled` and `label` (0 or 1).
 
-    Returns doc_id, text and label. The sample is broadcast to the documents, so its bound is also the
-    broadcast's. Ids are taken in hash order, so the sample is the same in every run.
+    Ids are taken in hash order, so the sample is the same in every run. It is small enough to
+    broadcast, which its callers do.
     """
-    sample = (
+    return (
         labels.where(~held_out("doc_id") & F.col(label).isin(0, 1))
         .select(F.col("doc_id").alias("_labelled"), F.col(label).cast("int").alias("label"))
-        .distinct().orderBy(F.xxhash64("_labelled"), "_labelled", "label").limit(rows)
+        .groupBy("_labelled").agg(F.max("label").alias("label"))
+        .orderBy(F.xxhash64("_labelled"), "_labelled").limit(rows)
     )
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """doc_id, text and label of at most `rows` labelled ids outside the held-out fold."""
     return documents.select("doc_id", "text").join(
-        F.broadcast(sample), F.col("doc_id") == F.col("_labelled")).drop("_labelled")
+        F.broadcast(labelled_ids(labels, label, rows)), F.col("doc_id") == F.col("_labelled")).drop("_labelled")

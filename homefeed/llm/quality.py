@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from homefeed.llm.labelled import held_out, label_sample
+from homefeed.llm.labelled import held_out, labelled_texts
 from homefeed.llm.texts import join_bytes, runs_of_texts, word_hashes, words
 from homefeed.sources.feed import read_table
 
@@ -104,7 +104,7 @@ def _packed_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LatentVotes:
     """A model of `quality` from at most `sample_rows` labelled documents outside the held-out fold."""
-    sample = label_sample(documents, labels, "quality", sample_rows)
+    sample = labelled_texts(documents, labels, "quality", sample_rows)
     rows = sample.select("doc_id", "label", _packed_counts("text").alias("counts")).toPandas().sort_values(
         ["doc_id", "label"])
     counts = np.frombuffer(b"".join(rows["counts"]), "u2").reshape(-1, SLOTS).astype("f4")
