@@ -220,16 +220,23 @@ def decode_ids(ids: Column, ranks: bytes) -> Column:
     return decode(ids)
 
 
-def document_tokens(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
+def rank_file() -> bytes:
+    """The ranks of the 50k byte-level vocabulary in the folder that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def tokenize(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """doc_id, ids and n_tokens of every document row."""
+    return documents.select("doc_id", encode_text("text", ranks).alias("ids")).withColumn(
+        "n_tokens", (F.octet_length("ids") / 4).cast("long"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the bytes they decode to.
 
     Columns: doc_id, n_tokens, ids_sha256, decoded_sha256. One row per document row.
     """
-    ranks = read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode_text("text", ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", ranks), 256).alias("decoded_sha256"),
-    )
+    ranks = rank_file()
+    return tokenize(read_table(spark, tables_dir, "documents"), ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ids("ids", ranks), 256).alias("decoded_sha256"))
