@@ -49,7 +49,7 @@ def term_counts(texts: list[str]) -> np.ndarray:
     hashed = word_hashes(data, starts, ends)
     owner = np.searchsorted(begins, starts, side="right") - 1
     again = (hashed[1:] == hashed[:-1]) & (owner[1:] == owner[:-1])
-    counts[:, -1] = 4 * np.bincount(owner[1:][again], minlength=len(texts))
+    counts[:, -1] = 16 * np.bincount(owner[1:][again], minlength=len(texts))
     counts[[not t for t in texts]] = 0
     return counts
 
