@@ -25,8 +25,3 @@ def to_bigint_id(c: Column | str) -> Column:
 def to_int_truncated(c: Column | str) -> Column:
     """Number to INT by truncation toward zero; NULL for NULL, NaN or values outside INT range."""
     return _col(c).try_cast("int")
-
-
-def coerce(c: Column | str, data_type) -> Column:
-    """Coerce a value to a declared type, giving NULL where it does not fit."""
-    return _col(c).try_cast(data_type)

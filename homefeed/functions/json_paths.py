@@ -55,9 +55,9 @@ def json_array(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def json_int(v: Column, path: str) -> Column:
-    """A JSON number or numeric text as INT; NULL otherwise."""
-    return F.try_variant_get(v, path, "int")
+def json_number(v: Column, path: str) -> Column:
+    """A JSON number or numeric text with its fraction; NULL otherwise."""
+    return F.try_variant_get(v, path, "double")
 
 
 def read_field(v: Column, path: str, kind: str) -> Column:

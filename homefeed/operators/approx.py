@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.operators import joins
-
 # HyperLogLog relative standard deviation: a 5 % error is five standard deviations away.
 DISTINCT_RSD = 0.01
 # Days whose sketch estimate is under this are recounted exactly, so small days are exact.
@@ -27,10 +25,8 @@ def approx_distinct_properties(staged: DataFrame) -> DataFrame:
         F.approx_count_distinct("property_id", DISTINCT_RSD).alias("_hll")
     )
     small_days = est.where(F.col("_hll") < EXACT_BELOW).select("run_date")
-    if not joins.is_small(small_days):
-        small_days = small_days.limit(0)
     exact = (
-        staged.join(F.broadcast(small_days), "run_date", "left_semi")
+        staged.join(small_days, "run_date", "left_semi")
         .where(F.col("property_id").isNotNull())
         .select("run_date", "property_id").distinct()
         .groupBy("run_date").agg(F.count(F.lit(1)).alias("_exact"))

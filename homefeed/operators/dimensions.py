@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed import specs
-from homefeed.operators import joins
 from homefeed.session import checkpointed
 
 # Deltas up to this many keys are numbered by one ordered window; larger ones by range partitions.
@@ -108,7 +107,7 @@ def surrogate_keys(keys: DataFrame, order_cols: Sequence[str], offset: int, sk_c
                    size: int | None = None) -> DataFrame:
     """Number distinct keys densely after ``offset`` in ascending order of ``order_cols``."""
     if size is None:
-        size = joins.bounded_count(keys, SINGLE_TASK_KEY_LIMIT)
+        size = keys.count()
     if size <= SINGLE_TASK_KEY_LIMIT:
         return window_keys(keys, order_cols, offset, sk_col)
     return range_keys(keys, order_cols, offset, sk_col)
@@ -135,7 +134,7 @@ def day_delta(rows: DataFrame, dim: DataFrame, spec: specs.DimensionSpec, run_da
     fresh = new_members(batch_keys(rows, spec), dim, spec)
     if materialize:
         fresh = checkpointed(fresh)
-    size = joins.bounded_count(fresh, SINGLE_TASK_KEY_LIMIT)
+    size = fresh.count()
     if size == 0:
         empty = with_derived(fresh.withColumn(spec.sk_col, F.lit(None).cast("bigint")), spec, run_date)
         return empty.limit(0), 0
@@ -155,7 +154,7 @@ def first_seen_delta(rows: DataFrame, dim: DataFrame, spec: specs.DimensionSpec,
         keys = keys.dropna(how="any", subset=list(spec.key_cols))
     first = keys.groupBy(*spec.key_cols).agg(F.min(day_col).alias("_first_day"))
     fresh = checkpointed(new_members(first, dim, spec))
-    size = joins.bounded_count(fresh, SINGLE_TASK_KEY_LIMIT)
+    size = fresh.count()
     order = ["_first_day", *spec.order_cols]
     if size == 0:
         keyed = fresh.withColumn(spec.sk_col, F.lit(None).cast("bigint")).limit(0)

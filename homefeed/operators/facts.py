@@ -11,13 +11,11 @@ from homefeed import specs
 from homefeed.operators import joins
 
 
-def resolve_keys(rows: DataFrame, dims: Mapping[str, DataFrame],
-                 broadcast: Mapping[str, bool] | None = None) -> DataFrame:
+def resolve_keys(rows: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join every row to each dimension on its natural key; a missing member gives NULL."""
     out = rows
     for sk_col, spec in specs.FACT_KEYS:
-        flag = None if broadcast is None else broadcast.get(spec.name)
-        out = joins.lookup_key(out, dims[spec.name], spec.key_cols, sk_col, broadcast=flag)
+        out = joins.lookup_key(out, dims[spec.name], spec.key_cols, sk_col)
     return out
 
 
@@ -30,10 +28,9 @@ def fact_projection(resolved: DataFrame) -> DataFrame:
     return resolved.select(*cols)
 
 
-def fact_rows(batch: DataFrame, dims: Mapping[str, DataFrame],
-              broadcast: Mapping[str, bool] | None = None) -> DataFrame:
+def fact_rows(batch: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """One fact per accepted batch row, repeats kept."""
-    return fact_projection(resolve_keys(batch, dims, broadcast))
+    return fact_projection(resolve_keys(batch, dims))
 
 
 # DuckDB statements of the fact shaping, used as test oracles.

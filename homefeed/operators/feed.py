@@ -29,7 +29,7 @@ _R = "_result_v"
 
 def response_reason(body: Column, v: Column) -> Column:
     """The first reason a response is unusable, or NULL when it can be flattened."""
-    status = jp.json_int(v, "$.status")
+    status = jp.json_number(v, "$.status")
     return (
         F.when(body.isNull(), F.lit("null_body"))
         .when(~jp.is_object(v) | v.isNull(), F.lit("not_json"))
@@ -40,6 +40,8 @@ def response_reason(body: Column, v: Column) -> Column:
 
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:
+    """Responses with their parsed body. JSON objects may repeat a key, and the last value counts."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return responses.withColumn(_V, jp.parse_body(F.col("body")))
 
 
@@ -56,7 +58,7 @@ def status_ok(responses: DataFrame) -> DataFrame:
     """Responses whose body is a JSON object reporting status 200 (number or text)."""
     parsed = with_parsed_body(responses)
     v = F.col(_V)
-    return parsed.where(jp.is_object(v) & (jp.json_int(v, "$.status") == 200)).drop(_V)
+    return parsed.where(jp.is_object(v) & (jp.json_number(v, "$.status") == 200)).drop(_V)
 
 
 def explode_results(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -67,18 +69,13 @@ def explode_results(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """
     parsed = with_parsed_body(responses)
     v = F.col(_V)
-    usable = parsed.where(jp.is_object(v) & (jp.json_int(v, "$.status") == 200))
+    usable = parsed.where(jp.is_object(v) & (jp.json_number(v, "$.status") == 200))
     cols = ["response_id", *[c for c in keep if c != "response_id"]]
     return usable.select(
         *cols, F.posexplode(jp.json_array(v, specs.RESULTS_PATH)).alias("result_index", _R)
     ).withColumn("result_index", F.col("result_index").cast("int"))
 
 
-def result_json(df: DataFrame) -> Column:
-    """The exploded element as JSON text."""
-    return F.to_json(F.col(_R))
-
-
 def day_text(run_date: Column) -> Column:
     return F.date_format(run_date, "yyyy-MM-dd")
 
@@ -159,11 +156,10 @@ def ingest(responses: DataFrame, run_date: _dt.date | str | None = None,
         fetch_scope = fetches_of(responses, src)
     good_fetches = fetch_status(fetch_scope).where(~F.col("failed")).select("fetch_id", "fetch_first_at")
 
-    accepted = accepted_results_with_start(src, good_fetches)
-    flat = accepted.select(
-        "run_date", "fetch_first_at", "response_id", "result_index", *listing_columns(F.col(_R))
-    )
-    return latest_fetch_only(flat).select(*specs.STAGING_COLUMNS)
+    # Kept results are flattened before the join, so no raw body is ever shuffled.
+    flat = accepted_results(src).select(
+        "fetch_id", "run_date", "response_id", "result_index", *listing_columns(F.col(_R)))
+    return latest_fetch_only(flat.join(good_fetches, "fetch_id")).select(*specs.STAGING_COLUMNS)
 
 
 def fetches_of(responses: DataFrame, subset: DataFrame) -> DataFrame:
@@ -184,11 +180,10 @@ def fetches_of(responses: DataFrame, subset: DataFrame) -> DataFrame:
     return in_span.join(ids, "fetch_id", "left_semi")
 
 
-def accepted_results_with_start(responses: DataFrame, good_fetches: DataFrame) -> DataFrame:
-    """Accepted results of good fetches, each carrying its fetch's first ``fetched_at``."""
-    joined = responses.select("response_id", "fetch_id", "fetched_at", "body").join(good_fetches, "fetch_id")
-    stamped = with_run_date(joined)
-    exploded = explode_results(stamped, keep=("fetch_id", "run_date", "fetch_first_at"))
+def accepted_results(responses: DataFrame) -> DataFrame:
+    """Results of the run day that carry every required key."""
+    stamped = with_run_date(responses.select("response_id", "fetch_id", "fetched_at", "body"))
+    exploded = explode_results(stamped, keep=("fetch_id", "run_date"))
     r = F.col(_R)
     return exploded.where(in_run_day(r, F.col("run_date")) & has_required_keys(r))
 

@@ -1,59 +1,36 @@
 """Key lookups from batch rows into dimensions.
 
-A lookup is a left equi-join that preserves the batch's row count. A dimension is broadcast only
-after a bounded count has proved it small; past that bound the join is a shuffle join, with rows
-whose key has a NULL part routed around it (they can never match) so they do not pile into the
-single partition NULL keys hash to. AQE's skew-join splitting covers hot non-NULL keys.
+A lookup is one left equi-join that preserves the batch's row count; adaptive execution broadcasts the
+dimension when its measured size allows. Rows whose key has a NULL part can never match. They would all
+hash to one partition, so an extra join column spreads them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension with at most this many rows is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def bounded_count(df: DataFrame, limit: int) -> int:
-    """``min(count, limit + 1)``: reads at most ``limit + 1`` rows, so it is cheap on large inputs."""
-    return int(df.limit(limit + 1).count())
-
-
-def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    return bounded_count(df, limit) <= limit
-
-
-def left_lookup(rows: DataFrame, side: DataFrame, on: Sequence[str],
-                broadcast: bool | None = None) -> DataFrame:
+def left_lookup(rows: DataFrame, side: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left equi-join ``rows`` to a lookup ``side`` whose keys are unique; row count is preserved.
 
     ``side`` holds the key columns and the attributes to attach. Keys compare with plain
     equality, so a NULL part never matches and gives NULL attributes.
     """
     keys = list(on)
-    if broadcast is None:
-        broadcast = is_small(side)
-    if broadcast:
-        return rows.join(F.broadcast(side), keys, "left")
-    complete = None
-    for c in keys:
-        term = F.col(c).isNotNull()
-        complete = term if complete is None else complete & term
-    matched = rows.where(complete).join(side, keys, "left")
-    unmatched = rows.where(~complete)
-    for f in side.schema.fields:
-        if f.name not in keys:
-            unmatched = unmatched.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return matched.unionByName(unmatched)
-
-
-def lookup_key(rows: DataFrame, dim: DataFrame, key_cols: Sequence[str], sk_col: str,
-               broadcast: bool | None = None) -> DataFrame:
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
+    spread = F.when(complete, F.lit(0)).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)))
+    # The remainder by one is 0, but not a constant that the optimiser would fold out of the join keys.
+    side = side.withColumn("_spread", F.pmod(F.xxhash64(*keys), F.lit(1)))
+    return rows.withColumn("_spread", spread.cast("bigint")).join(side, [*keys, "_spread"], "left").drop("_spread")
+
+
+def lookup_key(rows: DataFrame, dim: DataFrame, key_cols: Sequence[str], sk_col: str) -> DataFrame:
     """Attach ``sk_col`` to every row by exact equality on ``key_cols``; no match gives NULL."""
-    return left_lookup(rows, dim.select(*key_cols, sk_col), key_cols, broadcast)
+    return left_lookup(rows, dim.select(*key_cols, sk_col), key_cols)
 
 
 def lookup_attributes(rows: DataFrame, side: DataFrame, key_col: str) -> DataFrame:

@@ -88,3 +88,10 @@ def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    """Whether a path is a folder on the file system the URI names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

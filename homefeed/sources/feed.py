@@ -9,9 +9,9 @@ archived before any parsing.
 
 from __future__ import annotations
 
-import datetime as _dt
 import json
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed import specs
+from homefeed.session import is_folder
 
 # The fetch and its transports run in Python workers; ship them by value so executors do not
 # need their own installed copy of this package.
@@ -53,22 +54,28 @@ def request_grid(markets: DataFrame, pages: int = 1, endpoints: tuple[str, ...]
 
 
 class HttpTransport:
-    """GET requests against the live feed; the API key comes from an environment variable."""
+    """GET requests against the live feed, with any headers it asks for.
 
-    def __init__(self, base_url: str, key_env: str = "HOMEFEED_API_KEY", timeout: float = 30.0):
+    The API key comes from an environment variable and goes into ``key_header``.
+    """
+
+    def __init__(self, base_url: str, key_env: str = "HOMEFEED_API_KEY", timeout: float = 30.0,
+                 key_header: str = "X-API-Key", headers: dict[str, str] | None = None):
         self.base_url = base_url.rstrip("/")
         self.key_env = key_env
         self.timeout = timeout
+        self.key_header = key_header
+        self.headers = headers or {}
 
     def __call__(self, request: dict) -> tuple[int, str | None]:
         query = urllib.parse.urlencode({
             "offset": request["req_offset"], "limit": request["req_limit"],
             "state_code": request["state_code"], "city": request["city"], "sort": request["sort"],
         })
-        req = urllib.request.Request(f"{self.base_url}/{request['endpoint']}?{query}")
+        req = urllib.request.Request(f"{self.base_url}/{request['endpoint']}?{query}", headers=self.headers)
         key = os.environ.get(self.key_env)
         if key:
-            req.add_header("X-API-Key", key)
+            req.add_header(self.key_header, key)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return int(resp.status), resp.read().decode("utf-8", errors="replace")
@@ -114,14 +121,29 @@ def fetch(requests: DataFrame, transport, fetch_id: int, parallelism: int | None
                 status, body = transport(req)
                 out.append({
                     "response_id": int(req["response_id"]), "fetch_id": int(fetch_id),
-                    "fetched_at": pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)).tz_localize(None),
+                    "fetched_at": time.time_ns() // 1000,
                     "endpoint": req["endpoint"], "state_code": req["state_code"], "city": req["city"],
                     "req_offset": int(req["req_offset"]), "req_limit": int(req["req_limit"]),
                     "http_status": int(status), "body": body,
                 })
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RESPONSE_SCHEMA.split(", ")])
 
-    return keyed.mapInPandas(run, RESPONSE_SCHEMA)
+    # The instant travels as a number, which no session time zone can shift.
+    raw = keyed.mapInPandas(run, RESPONSE_SCHEMA.replace("fetched_at timestamp", "fetched_at bigint"))
+    return raw.withColumn("fetched_at", F.timestamp_micros("fetched_at"))
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A table as a stream of its files, one per micro-batch.
+
+    A table that is a folder is streamed from that folder, so files added later arrive. One that is a
+    single file is picked out of the folder around it.
+    """
+    folder, table = tables_dir.rstrip("/"), f"{name}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if is_folder(spark, f"{folder}/{table}"):
+        return reader.parquet(f"{folder}/{table}")
+    return reader.option("pathGlobFilter", table).parquet(folder)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -6,16 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed import specs
-
-
-def staged_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Staged listing files of a folder read as a stream, one file per micro-batch."""
-    return (
-        spark.readStream.schema(specs.STAGING_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+from homefeed.session import path_exists
+from homefeed.sources.feed import table_stream
 
 
 def listing_counts(staged: DataFrame) -> DataFrame:
@@ -35,10 +27,11 @@ def run_count_stream(spark: SparkSession, folder: str, name: str, root: str) ->
         batch.write.mode("overwrite").parquet(out)
 
     query = (
-        listing_counts(staged_stream(spark, folder, name)).writeStream
+        listing_counts(table_stream(spark, folder, name, specs.STAGING_SCHEMA)).writeStream
         .outputMode("complete").foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_checkpoints/listing_counts")
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.schema("run_date date, status string, listings bigint").parquet(out)
+    schema = "run_date date, status string, listings bigint"
+    return spark.read.schema(schema).parquet(out) if path_exists(spark, out) else spark.createDataFrame([], schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators import feed
 from homefeed.session import checkpointed
+from homefeed.sources.feed import table_stream
 from homefeed.sources.landing import Landing
 
 
@@ -31,16 +32,15 @@ def run_response_stream(spark: SparkSession, folder: str, name: str, root: str,
     """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
     archive_root = f"{root}/archive"
-    source = (
-        spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1).parquet(folder)
-    )
+    source = table_stream(spark, folder, name, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{archive_root}/batch_id={batch_id}")
-        touched = [r[0] for r in feed.with_run_date(batch).select("run_date").distinct().collect()]
+        archive = spark.read.schema(schema).parquet(archive_root).select(*schema.fieldNames())
+        # A response can fail its whole fetch, so every run date of the batch's fetches is rebuilt.
+        fetches = archive.join(batch.select("fetch_id").distinct(), "fetch_id", "left_semi")
+        touched = [r[0] for r in feed.with_run_date(fetches).select("run_date").distinct().collect()]
         if touched:
-            archive = spark.read.schema(schema).parquet(archive_root).select(*schema.fieldNames())
             refresh_landing(archive, landing, touched)
 
     query = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from homefeed import specs
 from homefeed.plans import transform
 from homefeed.session import path_exists
+from homefeed.sources.feed import table_stream
 from homefeed.sources.warehouse import Warehouse
 
 
@@ -44,10 +45,7 @@ def run_landing_stream(spark: SparkSession, folder: str, name: str, root: str, w
     """Drain the staged-listing stream into the warehouse; the facts of the streamed days."""
     incoming = f"{root}/incoming"
     log = f"{root}/loaded_days"
-    source = (
-        spark.readStream.schema(specs.STAGING_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1).parquet(folder)
-    )
+    source = table_stream(spark, folder, name, specs.STAGING_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{incoming}/batch_id={batch_id}")
