@@ -70,7 +70,9 @@ class LatentVotes:
         prior = float(labels.mean()) if len(labels) else 0.5
         present = (counts > 0).mean(axis=0) if len(counts) else np.zeros(SLOTS)
         weights = np.log((1 + len(counts)) / (1 + len(counts) * present)).astype("f4") + 0.2
-        rows = _unit(np.sqrt(counts) * weights)
+        rows = np.sqrt(counts)
+        rows *= weights
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
         basis = np.random.default_rng(7).standard_normal((SLOTS, DIMENSIONS + 16)).astype("f4")
         for _ in range(4):
             basis = np.linalg.qr(rows.T @ (rows @ basis))[0] if len(rows) else basis

@@ -36,7 +36,7 @@ SAMPLE_ROWS = 50_000
 CHECKED_FOLD = 4
 REJECT_FROM = 0.5
 RUN_CHARS = 1 << 20
-COUNTS = "slot bigint, code bigint, toxic bigint, ordinary bigint, anywhere bigint"
+COUNTS = "slot bigint, code bigint, toxic bigint, ordinary bigint"
 _LOWER = np.arange(256, dtype="u1")
 _LOWER[65:91] += 32
 _LOWER[SPACE] = 32
@@ -95,17 +95,17 @@ class ToxicityModel:
         if len(code):
             shared = backoff(code)
             contexts, context = np.unique(code >> 8, return_inverse=True)
-            log_chance = []
-            for own in (toxic, ordinary):
+            unseen_in = np.zeros(len(contexts))
+            for sign, own in ((1, toxic), (-1, ordinary)):
                 total = np.bincount(context, own)
                 kinds = np.bincount(context, own > 0)
                 # A context that the class lacks leaves everything to the shared counts.
                 spare = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
                 chance = np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[context] + spare[context] * shared
-                log_chance.append((np.log(chance), np.log(spare)))
-            seen[slot] = log_chance[0][0] - log_chance[1][0]
+                seen[slot] += sign * np.log(chance)
+                unseen_in += sign * np.log(spare)
             known[slot] = True
-            unseen[slots_of(contexts)] = log_chance[0][1] - log_chance[1][1]
+            unseen[slots_of(contexts)] = unseen_in
         return cls(seen, unseen, known, np.zeros(STRONGEST + 3))
 
     def evidence(self, texts: list[str]) -> np.ndarray:
@@ -167,7 +167,7 @@ def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = np.flatnonzero(counts[2])
     for part in np.array_split(found, max(1, len(found) >> 16)):
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (part, codes[part], *counts[:, part])], ["slot", "code", "toxic", "ordinary", "anywhere"])
+            [pa.array(x) for x in (part, codes[part], *counts[:2, part])], ["slot", "code", "toxic", "ordinary"])
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -178,9 +178,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     counts = (
         texts.select("text", "label").mapInArrow(count_runs, COUNTS)
         .groupBy("slot").agg(F.min("code").alias("code"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .toPandas()
+        .select(F.col("slot").cast("int"), "code", F.col("toxic").cast("float"), F.col("ordinary").cast("float"))
+        .toArrow()
     )
     model = ToxicityModel.of_counts(*(counts[c].to_numpy() for c in ("slot", "code", "toxic", "ordinary")))
+    del counts
     checked = labelled_texts(documents, labels.where(fold("doc_id") == CHECKED_FOLD), "toxic", sample_rows // 5)
     seen = checked.select("doc_id", "label", _evidence("text", model).alias("evidence")).toPandas()
     if seen["label"].nunique() == 2:
