@@ -29,9 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CUT = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" \s| \Z")
 NO_MERGE = 2**31 - 1
-KNOWN_PIECES = 800_000
-NEW_WORDS = 200_000
-RUN_CHARS = 1 << 23
+KNOWN_PIECES = 400_000
+NEW_WORDS = 50_000
+RUN_CHARS = 1 << 21
 
 
 def read_ranks(path: str) -> bytes:

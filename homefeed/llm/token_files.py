@@ -27,8 +27,8 @@ from homefeed.sources.feed import read_table
 
 END_ID = 2
 SHARD_IDS = 1 << 22
-KNOWN_PIECES = 800_000
-RUN_CHARS = 1 << 22
+KNOWN_PIECES = 400_000
+RUN_CHARS = 1 << 21
 SHARDS = "task int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, coded binary"
 DOCUMENTS = "task int, shard int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
 
