@@ -32,6 +32,7 @@ NO_MERGE = 2**31 - 1
 KNOWN_PIECES = 400_000
 NEW_WORDS = 50_000
 RUN_CHARS = 1 << 21
+BATCH_ROWS = 1_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -197,7 +198,11 @@ def _codec(content: bytes) -> BytePairCodec:
 
 
 def encode_text(text: Column, ranks: bytes) -> Column:
-    """The ids of a text column, four bytes each."""
+    """The ids of a text column, four bytes each.
+
+    Texts and their ids travel in batches of BATCH_ROWS, as batches of long texts take much memory.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
