@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from homefeed import specs
 from homefeed.functions import dates, json_paths as jp
 from homefeed.functions.documents import json_document
-from homefeed.operators import approx, dimensions, facts, feed, joins, normalize, publish, reports
+from homefeed.operators import approx, comparables, dimensions, facts, feed, history, joins, normalize, publish, reports
 from homefeed.plans import daily, ingest, publish as publish_plan, transform
 from homefeed.session import scratch_root
 from homefeed.sources.feed import read_table, request_grid as grid
@@ -127,6 +127,13 @@ def backfill(spark: SparkSession, tables_dir: str, start: str = "2024-03-01", en
     return transform.backfill(ws.seed(tables_dir), _staged(spark, tables_dir), start, end)
 
 
+def rebuild_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a lost warehouse again from nothing but the archived full fetches; all its facts."""
+    ws = Workspace(spark)
+    staged = ingest.rebuild_landing(_t(spark, tables_dir, "feed_archive"), ws.landing)
+    return transform.rebuild_warehouse(ws.warehouse, staged)
+
+
 def daily_load(spark: SparkSession, tables_dir: str, run_date: str | None = "2024-03-10") -> DataFrame:
     """Ingest, stage, load and publish one day; row counts per target."""
     ws = Workspace(spark)
@@ -532,6 +539,41 @@ def approx_top_brokers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_brokers(_staged(spark, tables_dir))
 
 
+def fetch_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the feed was asked, returned and gave per run date and market."""
+    return reports.fetch_coverage_report(_t(spark, tables_dir, "feed_archive"), _t(spark, tables_dir, "markets"))
+
+
+# ---- Listings over time -------------------------------------------------------------------------
+
+def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct price of each property in the order first seen."""
+    return history.price_history(_fact(spark, tables_dir), _staged(spark, tables_dir))
+
+
+def listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each listing's status and price changed between fetches."""
+    return history.listing_versions(_t(spark, tables_dir, "feed_archive"))
+
+
+def stale_listing_report(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Properties loaded as for sale that the feed has not returned for some days."""
+    return history.stale_listings(_fact(spark, tables_dir), _t(spark, tables_dir, "feed_archive"), days)
+
+
+def same_home_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Property ids grouped by the home they stand for."""
+    return history.same_homes(history.home_records(
+        _staged(spark, tables_dir), _fact(spark, tables_dir), _t(spark, tables_dir, "dim_location"),
+        _t(spark, tables_dir, "feed_archive")))
+
+
+def comparable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale listings priced against the listings nearest in size of their city and type."""
+    return comparables.comparable_listings(comparables.sale_offers(
+        _fact(spark, tables_dir), _t(spark, tables_dir, "dim_location"), _t(spark, tables_dir, "dim_type")))
+
+
 # ---- Streams ------------------------------------------------------------------------------------
 
 def stream_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,6 +145,12 @@ def ingest(responses: DataFrame, run_date: _dt.date | str | None = None,
     property id shows up in several fetches of one run date, only the rows of the fetch that
     started last stay; rows with a NULL id, and repeats inside one fetch, all stay.
     """
+    return ingested_results(responses, run_date, run_dates).select(*specs.STAGING_COLUMNS)
+
+
+def ingested_results(responses: DataFrame, run_date: _dt.date | str | None = None,
+                     run_dates: list[_dt.date] | None = None) -> DataFrame:
+    """The rows of `ingest` with the response_id and result_index each came from."""
     src = responses
     if run_date is not None:
         src = restrict_to_run_date(responses, dates.as_date(run_date))
@@ -159,7 +165,7 @@ def ingest(responses: DataFrame, run_date: _dt.date | str | None = None,
     # Kept results are flattened before the join, so no raw body is ever shuffled.
     flat = accepted_results(src).select(
         "fetch_id", "run_date", "response_id", "result_index", *listing_columns(F.col(_R)))
-    return latest_fetch_only(flat.join(good_fetches, "fetch_id")).select(*specs.STAGING_COLUMNS)
+    return latest_fetch_only(flat.join(good_fetches, "fetch_id"))
 
 
 def fetches_of(responses: DataFrame, subset: DataFrame) -> DataFrame:

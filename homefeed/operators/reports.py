@@ -24,6 +24,30 @@ def late_listing_report(staged: DataFrame) -> DataFrame:
     )
 
 
+def fetch_coverage_report(responses: DataFrame, markets: DataFrame) -> DataFrame:
+    """Requests, usable responses and kept listings per run date and market, 0 where the feed skipped one.
+
+    Covers every calendar day between the archive's first and last run date, and every market that is
+    active or has a response.
+    """
+    place = ["state_code", "city"]
+    stamped = feed.with_run_date(responses)
+    kept = feed.ingested_results(responses).groupBy("response_id").agg(F.count("*").alias("kept"))
+    unusable = feed.validate_responses(responses).select("response_id", F.lit(0).alias("usable"))
+    counts = (
+        stamped.select("response_id", "run_date", *place)
+        .join(unusable, "response_id", "left").join(kept, "response_id", "left")
+        .groupBy("run_date", *place).agg(
+            F.count("*").alias("requests"), F.sum(F.coalesce("usable", F.lit(1))).alias("usable"), F.sum("kept").alias("kept"))
+    )
+    first, last = stamped.agg(F.min("run_date"), F.max("run_date")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    every = markets.where("active").select(place).unionByName(responses.select(place)).distinct().select(
+        days.alias("run_date"), *place)
+    return every.join(counts, ["run_date", *place], "left").select(
+        "run_date", *place, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "usable", "kept")])
+
+
 def duplicate_listing_report(staged: DataFrame) -> DataFrame:
     """Property ids landed more than once on a run date, with their number of distinct versions.
 

@@ -45,13 +45,17 @@ class DocumentIndex:
             rows = rows.hint("rebalance", "day")
             rows.write.mode("overwrite").partitionBy("day").parquet(self.collection_path(name))
 
-    def read(self, day: _dt.date | None = None) -> DataFrame:
-        """Stored documents, optionally of one day, as (collection, doc_id, doc)."""
-        df = (
+    def stored(self) -> DataFrame:
+        """Every stored document with its collection and day."""
+        return (
             self.spark.read.option("basePath", self.root)
             .schema("doc_id string, doc string, collection string, day date")
             .parquet(self.root)
         )
+
+    def read(self, day: _dt.date | None = None) -> DataFrame:
+        """Stored documents, optionally of one day, as (collection, doc_id, doc)."""
+        df = self.stored()
         if day is not None:
             df = df.where(F.col("day") == F.lit(day))
         return df.select(*DOCUMENT_COLUMNS)
