@@ -7,8 +7,10 @@ for both classes. A word's evidence is the toxic log-likelihood less the ordinar
 document is judged by its strongest words and by its mean, and a logistic fit on labelled documents
 that the counts have not seen turns these into a score.
 
-Counts live in tables of a fixed number of slots, so the broadcast model does not grow with the
-corpus. Class counts come from a sample of at most `sample_rows` labelled documents.
+Every distinct run has counts of its own, so the tables grow with the corpus. Class counts come from a
+sample of at most `sample_rows` labelled documents. A run that neither class has seen gives the evidence
+of its context alone, because the shared counts weigh the same on both sides, so the broadcast model
+holds only the runs and contexts of labelled documents.
 
 NULL and empty texts carry no evidence; they get the score that the fit gives to none. Without labels
 of both kinds every score is the share of toxic labels, or 0 without any label.
@@ -29,14 +31,13 @@ from homefeed.llm.texts import SPACE, join_bytes, runs_of_texts, words
 from homefeed.sources.feed import read_table
 
 ORDER = 7
-SLOTS = 1 << 21
 DISCOUNT = 0.75
 STRONGEST = 4
 SAMPLE_ROWS = 50_000
 CHECKED_FOLD = 4
 REJECT_FROM = 0.5
 RUN_CHARS = 1 << 20
-COUNTS = "slot bigint, code bigint, toxic bigint, ordinary bigint"
+COUNTS = "code bigint, toxic bigint, ordinary bigint"
 _LOWER = np.arange(256, dtype="u1")
 _LOWER[65:91] += 32
 _LOWER[SPACE] = 32
@@ -59,13 +60,40 @@ def byte_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return code, starts, ends
 
 
-def slots_of(code: np.ndarray) -> np.ndarray:
-    """The table slot of each code."""
-    return ((code.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype("i8")
+class RunTable:
+    """A number for each of many codes, found by the whole code.
 
+    Codes are kept in the order of a one-to-one hash, whose leading bits tell where to start looking.
+    """
 
-def backoff(code: np.ndarray) -> np.ndarray:
-    """log P(last byte | the bytes before it) under the shared counts, for each distinct run."""
+    def __init__(self, code: np.ndarray, value: np.ndarray):
+        hashed = self._hashed(code)
+        order = np.argsort(hashed)
+        bits = len(code).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(hashed[order], np.arange(1 << bits, dtype="u8") << self.shift)
+        # The last place stops every search and holds no code.
+        self.hashes = np.append(hashed[order], np.uint64(2**64 - 1))
+        self.values = np.append(value[order], 0).astype("f4")
+
+    @staticmethod
+    def _hashed(code: np.ndarray) -> np.ndarray:
+        return code.astype("u8") * np.uint64(0x9E3779B97F4A7C15)
+
+    def find(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each code, 0 where it has none, and whether it has one."""
+        hashed = self._hashed(code)
+        at = self.first[hashed >> self.shift]
+        behind = np.flatnonzero(self.hashes[at] < hashed)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.hashes[at[behind]] < hashed[behind]]
+        known = (self.hashes[at] == hashed) & (at < len(self.hashes) - 1)
+        return np.where(known, self.values[at], np.float32(0)), known
+
+
+def backoff(code: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """P(last byte | the bytes before it) of the wanted runs, under the shared counts of all distinct runs."""
     chance = np.full(1, 1 / 256)
     shorter = np.zeros(1, "i8")
     for order in range(1, ORDER):
@@ -75,38 +103,34 @@ def backoff(code: np.ndarray) -> np.ndarray:
         below = chance[np.searchsorted(shorter, grams & ((1 << 8 * (order - 1)) - 1))] if order > 1 else chance[0]
         chance = (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * below) / total
         shorter = grams
-    return chance[np.searchsorted(shorter, code & ((1 << 8 * (ORDER - 1)) - 1))]
+    return chance[np.searchsorted(shorter, wanted & ((1 << 8 * (ORDER - 1)) - 1))]
 
 
 @dataclass
 class ToxicityModel:
     """Evidence per run of bytes, per context for runs not seen, and the fit that reads them."""
 
-    seen: np.ndarray
-    unseen: np.ndarray
-    known: np.ndarray
+    seen: RunTable
+    unseen: RunTable
     fitted: np.ndarray
 
     @classmethod
-    def of_counts(cls, slot: np.ndarray, code: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
-        """Build the evidence tables from each slot's code and class counts."""
-        seen, unseen = np.zeros(SLOTS, "f4"), np.zeros(SLOTS, "f4")
-        known = np.zeros(SLOTS, bool)
-        if len(code):
-            shared = backoff(code)
-            contexts, context = np.unique(code >> 8, return_inverse=True)
-            unseen_in = np.zeros(len(contexts))
-            for sign, own in ((1, toxic), (-1, ordinary)):
-                total = np.bincount(context, own)
-                kinds = np.bincount(context, own > 0)
-                # A context that the class lacks leaves everything to the shared counts.
-                spare = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-                chance = np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[context] + spare[context] * shared
-                seen[slot] += sign * np.log(chance)
-                unseen_in += sign * np.log(spare)
-            known[slot] = True
-            unseen[slots_of(contexts)] = unseen_in
-        return cls(seen, unseen, known, np.zeros(STRONGEST + 3))
+    def of_counts(cls, code: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
+        """Build the evidence tables from the class counts of every distinct run."""
+        labelled = (toxic > 0) | (ordinary > 0)
+        shared = backoff(code, code[labelled]) if labelled.any() else np.zeros(0)
+        code, toxic, ordinary = code[labelled], toxic[labelled], ordinary[labelled]
+        contexts, context = np.unique(code >> 8, return_inverse=True)
+        seen, unseen = np.zeros(len(code)), np.zeros(len(contexts))
+        for sign, own in ((1, toxic), (-1, ordinary)):
+            total = np.bincount(context, own, len(contexts))
+            kinds = np.bincount(context, own > 0, len(contexts))
+            # A context that the class lacks leaves everything to the shared counts.
+            spare = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            chance = np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[context] + spare[context] * shared
+            seen += sign * np.log(chance)
+            unseen += sign * np.log(spare)
+        return cls(RunTable(code, seen), RunTable(contexts, unseen), np.zeros(STRONGEST + 3))
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Of each text: its strongest words' evidence, the mean of all words, log length, and 1."""
@@ -116,8 +140,8 @@ class ToxicityModel:
         out[:, -1] = 1
         if not len(starts):
             return out
-        slot = slots_of(code)
-        ratio = np.where(self.known[slot], self.seen[slot], self.unseen[slots_of(code >> 8)])
+        ratio, known = self.seen.find(code)
+        ratio[~known] = self.unseen.find(code[~known] >> 8)[0]
         sums = np.concatenate([[0.0], np.cumsum(ratio, dtype="f8")])
         word = (sums[ends + 1] - sums[starts]) / (ends + 1 - starts)
         text = np.searchsorted(begins, starts, side="right") - 1
@@ -148,26 +172,19 @@ class ToxicityModel:
 
 
 def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of byte runs by class; label 1, label 0 and any text."""
-    counts, codes = np.zeros((3, SLOTS), "i8"), np.zeros(SLOTS, "i8")
+    """Counts of byte runs by class: label 1, label 0 and any other text, whose runs are only listed."""
     for batch in batches:
         labels = np.array([-1 if x is None else x for x in batch.column(1).to_pylist()], "i8")
         done = 0
         for run in runs_of_texts(batch.column(0), RUN_CHARS):
             own, done = labels[done:done + len(run)], done + len(run)
             data, begins = join_bytes(run)
-            code, _, _ = byte_runs(data)
-            slot = slots_of(code)
-            codes[slot] = code
-            counts[2] += np.bincount(slot, minlength=SLOTS)
+            code = byte_runs(data)[0][1:]
             of_byte = np.repeat(own, np.diff(np.append(begins, len(data))))
-            for row, label in enumerate((1, 0)):
-                if (own == label).any():
-                    counts[row] += np.bincount(slot[1:][of_byte == label], minlength=SLOTS)
-    found = np.flatnonzero(counts[2])
-    for part in np.array_split(found, max(1, len(found) >> 16)):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (part, codes[part], *counts[:2, part])], ["slot", "code", "toxic", "ordinary"])
+            for label in np.unique(own):
+                found, times = np.unique(code[of_byte == label], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (found, times * (label == 1), times * (label == 0))], ["code", "toxic", "ordinary"])
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -177,11 +194,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_labelled"), "left")
     counts = (
         texts.select("text", "label").mapInArrow(count_runs, COUNTS)
-        .groupBy("slot").agg(F.min("code").alias("code"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .select(F.col("slot").cast("int"), "code", F.col("toxic").cast("float"), F.col("ordinary").cast("float"))
+        .groupBy("code").agg(F.sum("toxic").cast("float").alias("toxic"), F.sum("ordinary").cast("float").alias("ordinary"))
         .toArrow()
     )
-    model = ToxicityModel.of_counts(*(counts[c].to_numpy() for c in ("slot", "code", "toxic", "ordinary")))
+    model = ToxicityModel.of_counts(*(counts[c].to_numpy() for c in ("code", "toxic", "ordinary")))
     del counts
     checked = labelled_texts(documents, labels.where(fold("doc_id") == CHECKED_FOLD), "toxic", sample_rows // 5)
     seen = checked.select("doc_id", "label", _evidence("text", model).alias("evidence")).toPandas()

@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -170,6 +172,45 @@ def test_classifiers_on_held_out_documents(spark):
     assert len(empty) == 1 and empty[0].q == 0.5 and empty[0].t < 0.01
 
 
+def test_toxicity_counts_every_run_of_bytes_by_itself(spark):
+    # Made-up words of random letters, so that there are tens of thousands of distinct runs.
+    rng = random.Random(8)
+    texts = [["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(20)] for _ in range(300)]
+    table = spark.createDataFrame([(i, " ".join(t), i % 2) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+
+    def runs(word):
+        padded = "\0" * 6 + f" {word} "
+        return [padded[i - 6:i + 1] for i in range(7, len(padded))]
+
+    own = {0: Counter(), 1: Counter()}
+    for i, text in enumerate(texts):
+        if zlib.crc32(str(i).encode()) % 5 in (1, 2, 3):
+            own[i % 2].update(r for word in text for r in runs(word))
+    longer, counted = {r for text in texts for word in text for r in runs(word)}, {}
+    for length in range(6, 0, -1):
+        counted[length] = Counter(r[1:] for r in longer)
+        longer = set(counted[length])
+
+    def sums(counts):
+        total, kinds = Counter(), Counter()
+        for run, n in counts.items():
+            total[run[:-1]] += n
+            kinds[run[:-1]] += 1
+        return counts, total, kinds
+
+    shared, classes = {k: sums(c) for k, c in counted.items()}, [sums(own[0]), sums(own[1])]
+
+    def chance(run, tables):
+        below = chance(run[1:], shared.get(len(run) - 1)) if len(run) > 1 else 1 / 256
+        counts, total, kinds = tables
+        n = total[run[:-1]]
+        return (max(counts[run] - 0.75, 0) + 0.75 * kinds[run[:-1]] * below) / n if n else below
+
+    words = [word for text in texts for word in text]
+    want = [np.mean([np.log(chance(r, classes[1]) / chance(r, classes[0])) for r in runs(word)]) for word in words]
+    assert toxicity.fit_toxicity(table, table).evidence(words)[:, 0] == pytest.approx(want, abs=1e-4)
+
+
 def test_main_text_of_pages_it_has_not_seen():
     labeller, maker, wrong, total = main_text.trained_labeller(), PageMaker(77), 0, 0
     for _ in range(200):
