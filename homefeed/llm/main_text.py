@@ -124,6 +124,7 @@ def blocks_of(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
 _VECTORS = np.random.default_rng(2).standard_normal((1 << 13, PATH_SIZE)).astype("f4")
 
 
+@functools.lru_cache(maxsize=50_000)
 def _hashed(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % len(_VECTORS)
 
@@ -139,7 +140,7 @@ def _path_vector(path: tuple[str, ...]) -> np.ndarray:
 
 def features(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     """What the network reads of each block."""
-    words = [text[:200].lower().split()[:8] for _, text, _ in blocks]
+    words = [text.lower().split() for _, text, _ in blocks]
     sizes = np.array([len(w) for w in words])
     hashed = _VECTORS[[_hashed(w) for own in words for w in own], :WORD_SIZE]
     means = np.add.reduceat(hashed, np.cumsum(sizes) - sizes) / (16 * sizes[:, None])

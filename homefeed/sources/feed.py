@@ -16,10 +16,11 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed import specs
@@ -53,6 +54,34 @@ def request_grid(markets: DataFrame, pages: int = 1, endpoints: tuple[str, ...]
     )
 
 
+def further_requests(latest: DataFrame, replies: DataFrame) -> DataFrame:
+    """The requests that follow the `latest` ones, for markets whose last page was full.
+
+    A market's last page is its furthest usable reply to the latest requests, so a feed that only fails is
+    not asked on. Each such market is asked for twice as many pages as before.
+    """
+    market = ["endpoint", "state_code", "city"]
+
+    def same(right: str, columns: list[str]) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(f"l.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
+
+    results = F.try_variant_get(F.try_parse_json("body"), "$.data.home_search.results", "array<variant>")
+    full = (
+        replies.alias("r").join(F.broadcast(latest.alias("l")), same("r", [*market, "req_offset"]), "left_semi")
+        .where((F.col("http_status") == 200) & results.isNotNull())
+        .groupBy(*market).agg(F.max_by(F.size(results) >= F.col("req_limit"), "req_offset").alias("_full")).where("_full")
+    )
+    spans = latest.groupBy(*market).agg(
+        (F.max(F.col("req_offset") + F.col("req_limit")) - F.min("req_offset")).alias("_span"))
+    return (
+        latest.alias("l").join(F.broadcast(full.alias("f")), same("f", market), "left_semi")
+        .join(F.broadcast(spans.alias("s")), same("s", market)).select("l.*", "_span")
+        .withColumn("_again", F.explode(F.array(F.lit(1), F.lit(2))))
+        .withColumn("req_offset", (F.col("req_offset") + F.col("_again") * F.col("_span")).cast("int"))
+        .drop("_span", "_again")
+    )
+
+
 class HttpTransport:
     """GET requests against the live feed, with any headers it asks for.
 

@@ -224,6 +224,12 @@ def test_main_text_of_pages_it_has_not_seen():
     assert main_text.extract([None, "", page], labeller) == ["", "", "A & B\nOne two three.\nFour."]
 
 
+def test_every_word_of_a_block_counts():
+    text = " ".join(prose(6, 100))
+    read = main_text.features([(("div",), text + end, 0) for end in (" lorem", " ipsum")])
+    assert (read[0] != read[1]).any()
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     vectors = _vectors(spark)[1].limit(0)

@@ -105,3 +105,27 @@ def test_count_stream_reads_files_added_to_a_folder(spark, tmp_path):
         counts = {str(r.run_date): r.listings for r in run_count_stream(spark, folder, "staged", root).collect()}
         assert counts[day] == n
     assert counts == {"2024-03-01": 2, "2024-03-02": 3}
+
+
+def test_live_day_asks_on_until_a_page_is_not_full(spark, data_dir):
+    import json
+
+    from homefeed.plans import live
+    from homefeed.sources.feed import request_grid
+
+    # Made-up listings, one to a page; the feed fails on the fourth page and has none after the fifth.
+    def reply(request):
+        at, results = int(request["req_offset"]), []
+        if at == 3:
+            return 500, '{"status": 500}'
+        if at < 5 and request["endpoint"] == "for_sale":
+            results = [{"property_id": str(900 + at), "list_date": "2024-03-06T10:00:00Z", "status": "for_sale",
+                        "location": {"address": {"line": f"{at} Invented St"}}}]
+        return 200, json.dumps({"status": 200, "data": {"home_search": {"results": results}}})
+
+    ws, markets = jobs.Workspace(spark), spark.createDataFrame(
+        [(1, "ZZ", "Nowhere", True)], "market_id long, state_code string, city string, active boolean")
+    rows = dict(live.fetch_and_load(
+        spark, request_grid(markets, page_size=1), reply, f"{ws.root}/archive", ws.landing,
+        ws.seed(os.path.join(data_dir, "sf0.001")), ws.index, "2024-03-06").collect())
+    assert (rows["responses"], rows["property_staging"]) == (7 + 1, 4)
