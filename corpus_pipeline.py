@@ -6,14 +6,26 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homefeed.llm import bytepair, mixing, near_text, quality, toxicity
-from homefeed.session import scratch_root
+from homefeed.session import checkpointed, scratch_root
 from homefeed.sources.feed import read_table
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add _row, a number of each row's own, to documents read from Parquet.
+
+    It is made of the row's file and its place in it, so it is the same each time that the files are read.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    files = checkpointed(placed.select("_path").distinct().withColumn(
+        "_file", F.row_number().over(Window.orderBy("_path")).cast("long")))
+    return placed.join(F.broadcast(files), "_path").withColumn(
+        "_row", F.shiftleft("_file", 40) + F.col("_index")).select(*docs.columns, "_row")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose neighbours in the labelled sample are mostly of low quality."""
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
@@ -27,9 +39,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and all without an id."""
-    groups = near_text.near_duplicates(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = with_row_keys(docs)
+    groups = near_text.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    alike = checkpointed(groups.where("n_links > 0").select(F.col("doc_id").alias("_row"), "component_id"))
+    first = alike.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("_first"))
+    dropped = alike.join(first.select("_first._row"), "_row", "left_anti").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +55,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document appears as often as the mix takes its words, rounded: not at all, once or twice. One
     without words takes no share of the mix and stays once.
     """
-    taken = mixing.mix(docs).groupBy(F.col("doc_id").alias("_mixed")).agg(
-        F.when(F.sum("size") > 0, F.round(F.sum("taken") / F.sum("size"))).otherwise(1).cast("int").alias("_times"))
-    times = docs.join(taken.where("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_mixed")))
+    rows = with_row_keys(docs)
+    taken = mixing.mix(rows, row_key=["_row"]).select("_row", F.when(
+        F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int").alias("_times"))
+    times = rows.join(taken.where("_times > 0"), "_row")
     return times.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
 
 

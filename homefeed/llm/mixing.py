@@ -15,6 +15,8 @@ are each a document. A source or corpus without tokens gets a target of 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,15 +103,16 @@ def schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
     return running_totals(filled, "number", "_part", [F.col("slot")], "_one", "turn").select("number", "turn", "slot")
 
 
-def mix(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
+def mix(documents: DataFrame, slots: int = SLOTS, row_key: Sequence[str] = ()) -> DataFrame:
     """How much of each document the mix takes, and from which slot on.
 
     `documents` has doc_id, source and text; other columns are ignored. Returns doc_id, source, size,
-    source_size, target, taken (tokens, repeats counted) and first_slot (NULL where nothing is taken).
+    source_size, target, taken (tokens, repeats counted) and first_slot (NULL where nothing is taken), and
+    the columns of `row_key`, which tell rows with equal ids apart.
     A source takes its target, rounded; a source with more turns than slots fills the end of the mix.
     """
     sizes = checkpointed(documents.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+        "doc_id", "source", *row_key, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = checkpointed(source_targets(sizes))
     length = F.greatest(F.ceil(F.sum("target").over(Window.partitionBy()) / slots), F.lit(1)).cast("long")
     goals = targets.withColumn("_length", length).withColumn("_goal", F.round("target").cast("long"))
@@ -118,10 +121,10 @@ def mix(documents: DataFrame, slots: int = SLOTS) -> DataFrame:
         .drop("_source").withColumn("_shuffled", F.xxhash64("doc_id", "size"))
         .withColumn("_bucket", F.pmod("_shuffled", F.lit(BUCKETS)))
     )
-    shuffled = [F.col("_shuffled"), F.col("doc_id")]
+    shuffled = [F.col("_shuffled"), F.col("doc_id"), *map(F.col, row_key)]
     laid = running_totals(placed, "number", "_bucket", shuffled, "size", "_start").withColumn(
         "_place", F.row_number().over(Window.partitionBy("number", "_bucket").orderBy(*shuffled)))
-    document = ["number", "_bucket", "_place", "doc_id", "source", "size", "source_size", "target"]
+    document = ["number", "_bucket", "_place", "doc_id", "source", "size", "source_size", "target", *row_key]
     passes = laid.withColumn(
         "_pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
     begin = F.col("_pass") * F.col("source_size") + F.col("_start")

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from homefeed.llm import (
     bytepair, chat, idcoder, main_text, mixing, near_text, near_vectors, quality, search, token_files, toxicity)
 from homefeed.llm.page_samples import PageMaker
@@ -95,6 +96,25 @@ def test_mix_meets_targets_without_overusing_a_document(documents):
     assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(1.5 * sum(sizes.values()))
 
 
+def test_stages_tell_rows_with_equal_or_no_ids_apart(spark, tmp_path):
+    texts = [" ".join(prose(i, 40)) for i in range(20, 24)]
+    rows = [(7, texts[0], "a"), (7, texts[0], "a"), (3, texts[1], "a"), (None, texts[1], "a"), (None, texts[2], "a"),
+            (None, texts[2], "b"), (7, texts[3], "b"), (None, None, "b")]
+    schema = "doc_id long, text string, source string"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "copies"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "copies")), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(7, texts[0]), (3, texts[1]), (None, texts[2]), (7, texts[3]), (None, None)])
+
+    # Without ids, each row still counts by itself, so both sources come near their targets.
+    rows = [(None, f"{i} " + " ".join(prose(i, 49)), "a" if i < 100 else "b") for i in range(300)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "mixed"))
+    docs = spark.read.parquet(str(tmp_path / "mixed"))
+    want = {r.source: r.target / 50 for r in mixing.mix(docs).select("source", "target").distinct().collect()}
+    got = Counter(r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert {s: got[s] for s in want} == pytest.approx(want, abs=1)
+
+
 def test_near_duplicates_match_brute_force(documents):
     rows = {r.doc_id: r for r in near_text.near_duplicates(documents).collect()}
     assert {i: (r.n_links, r.component_id) for i, r in rows.items()} == {
