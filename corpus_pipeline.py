@@ -53,13 +53,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target shares.
 
     A document appears as often as the mix takes its words, rounded: not at all, once or twice. One
-    without words takes no share of the mix and stays once.
+    without words takes no share of the mix and stays once. Documents are written in the order of the slots
+    that they begin in, a repeated one at each of its own, so every stretch of them is close to the shares.
     """
     rows = with_row_keys(docs)
-    taken = mixing.mix(rows, row_key=["_row"]).select("_row", F.when(
-        F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int").alias("_times"))
-    times = rows.join(taken.where("_times > 0"), "_row")
-    return times.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
+    # What takes no slot is spread evenly over the mix.
+    anywhere = F.pmod(F.xxhash64("_row"), F.lit(mixing.SLOTS))
+    slots = mixing.mix(rows, row_key=["_row"]).where(times > 0).select(
+        "_row", F.explode(F.slice("pass_slots", F.lit(1), times)).alias("_slot"))
+    return rows.join(slots, "_row").orderBy(F.coalesce("_slot", anywhere), "_row").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,8 +107,9 @@ def mix(documents: DataFrame, slots: int = SLOTS, row_key: Sequence[str] = ()) -
     """How much of each document the mix takes, and from which slot on.
 
     `documents` has doc_id, source and text; other columns are ignored. Returns doc_id, source, size,
-    source_size, target, taken (tokens, repeats counted) and first_slot (NULL where nothing is taken), and
-    the columns of `row_key`, which tell rows with equal ids apart.
+    source_size, target, taken (tokens, repeats counted), first_slot (NULL where nothing is taken),
+    pass_slots (the first slot of each time that the source is gone through) and the columns of `row_key`,
+    which tell rows with equal ids apart.
     A source takes its target, rounded; a source with more turns than slots fills the end of the mix.
     """
     sizes = checkpointed(documents.select(
@@ -143,7 +144,8 @@ def mix(documents: DataFrame, slots: int = SLOTS, row_key: Sequence[str] = ()) -
         "slot", F.when(F.col("turn").isNotNull(), F.coalesce("slot", F.lit(slots) + F.col("turn"))))
     return (
         timed.groupBy(*document)
-        .agg(F.coalesce(F.sum("_taken"), F.lit(0)).alias("taken"), F.min("slot").alias("first_slot"))
+        .agg(F.coalesce(F.sum("_taken"), F.lit(0)).alias("taken"), F.min("slot").alias("first_slot"),
+             F.array(*[F.min(F.when(F.col("_pass") == k, F.col("slot"))) for k in range(MOST_REPEATS)]).alias("pass_slots"))
         .drop("number", "_bucket", "_place")
     )
 

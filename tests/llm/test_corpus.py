@@ -111,8 +111,12 @@ def test_stages_tell_rows_with_equal_or_no_ids_apart(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "mixed"))
     docs = spark.read.parquet(str(tmp_path / "mixed"))
     want = {r.source: r.target / 50 for r in mixing.mix(docs).select("source", "target").distinct().collect()}
-    got = Counter(r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
-    assert {s: got[s] for s in want} == pytest.approx(want, abs=1)
+    mixed = [r.source for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert {s: mixed.count(s) for s in want} == pytest.approx(want, abs=1)
+    # The schedule interleaves them, so each tenth of the mix has nearly the same share of a source.
+    tenth = len(mixed) // 10
+    shares = [mixed[k * tenth:(k + 1) * tenth].count("a") / tenth for k in range(10)]
+    assert shares == pytest.approx([mixed.count("a") / len(mixed)] * 10, abs=0.1)
 
 
 def test_near_duplicates_match_brute_force(documents):
