@@ -12,7 +12,7 @@ padded with zeros. Equal scores go to the smaller id, and scores beyond 64 bits
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -167,13 +167,16 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, shard_rows
     return _best(began.unionByName(search(others)), k).select("query_id", "rank", "vec_id", "score")
 
 
-def scaled_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and each component as the whole number below scale times it, for vectors fit to search."""
+def scaled_vectors(embeddings: DataFrame, scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """vec_id and each component as the whole number below scale times it, for vectors fit to search.
+
+    The columns named in `keep` come along.
+    """
     x = F.col("embedding").cast("array<double>")
     # NaN sorts above infinity, so one comparison leaves out both.
     fit = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")))
     return embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fit).select(
-        "vec_id", F.transform(x, lambda v: _floor(v * scale)).alias("vector"))
+        "vec_id", F.transform(x, lambda v: _floor(v * scale)).alias("vector"), *keep)
 
 
 def _floor(x):
