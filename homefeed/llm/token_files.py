@@ -59,7 +59,7 @@ class PieceTokenizer:
 _tokenizers: dict[int, PieceTokenizer] = {}
 
 
-def _tokenizer(definition: str) -> PieceTokenizer:
+def tokenizer_of(definition: str) -> PieceTokenizer:
     key = hash(definition)
     if key not in _tokenizers:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -73,7 +73,7 @@ def _packed(shared, end_id: int):
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        tokenizer, task = _tokenizer(shared.value), TaskContext.get().partitionId()
+        tokenizer, task = tokenizer_of(shared.value), TaskContext.get().partitionId()
         doc_ids, documents, held, shard = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
