@@ -11,11 +11,15 @@ equal ids are each kept.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,30 +33,83 @@ END_ID = 2
 SHARD_IDS = 1 << 22
 KNOWN_PIECES = 400_000
 RUN_CHARS = 1 << 21
+WORD_END = "\x01"
 SHARDS = "task int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, coded binary"
 DOCUMENTS = "task int, shard int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in plain)
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class WordMerges:
+    """Merges the bytes of single words, a few times faster than a whole tokenizer would.
+
+    A closing byte that no word holds stands for the vocabulary's mark of a word's end.
+    """
+
+    def __init__(self, model: dict):
+        letters, suffix = byte_letters(), model["end_of_word_suffix"]
+
+        def spelled(token: str) -> bytes:
+            own = token.removesuffix(suffix)
+            return bytes(map(letters.__getitem__, own)) + (WORD_END.encode() if own != token else b"")
+
+        ends = [bytes([b]) + WORD_END.encode() for b in range(256)]
+        order = [*(bytes([b]) for b in range(256)), *ends, *(spelled("".join(pair)) for pair in model["merges"])]
+        ids = {spelled(token): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
+        self.ids = np.array([ids[token] for token in order], "<u4")
+        self.merge = tiktoken.Encoding(
+            "words", pat_str=r"\S+", mergeable_ranks={token: i for i, token in enumerate(order)}, special_tokens={}).encode_ordinary
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of normalised words, four bytes each."""
+        return [self.ids[self.merge(word + WORD_END)].tobytes() for word in words]
+
+
 class PieceTokenizer:
     """Tokenizes texts by their pieces between spaces, whose ids it remembers.
 
-    For tokenizers that drop white space and never merge across it.
+    For byte-level tokenizers that compose characters, lower the case, drop white space, split letters from
+    all else, and mark the ends of words.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.merges = WordMerges(json.loads(self.tokenizer.to_str())["model"])
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Find the ids of new pieces from those of their words and closing marks."""
+        parts, plain, others = [], set(), set()
+        for piece in pieces:
+            word = piece.rstrip(punctuation)
+            # A capital sigma's lower case depends on its place, so the tokenizer itself decides it.
+            if word.isalpha() and (word.isascii() or ("Σ" not in word and is_normalized("NFC", word))):
+                marks, word = piece[len(word):], word.lower()
+                (plain if word.isalpha() else others).add(word)
+                if piece != word:
+                    others.add(marks)
+                    parts.append((piece, word, marks))
+            else:
+                others.add(piece)
+        for words, encode in ((plain, self.merges.encode), (others, self._encode)):
+            new = list(words.difference(self.known))
+            self.known.update(zip(new, encode(new)))
+        self.known.update((piece, self.known[word] + self.known[marks]) for piece, word, marks in parts)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, four bytes each."""
         if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        cut = [t.split(" ") for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            self.known = {"": b""}
+        cut = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(list(set().union(*cut).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
