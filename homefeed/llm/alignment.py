@@ -168,17 +168,15 @@ def _aligned(shared):
         for batch in batches:
             ids, done = batch.column(0), 0
             for run in runs_of_texts(batch.column(1), RUN_CHARS):
-                for i in range(0, len(run), 1_000):
-                    part = run[i:i + 1_000]
-                    if slot + len(part) > CHUNK_DOCUMENTS or sum(len(x[0]) for x in held) > CHUNK_POSTINGS:
-                        yield from close()
-                        chunk, slot, held = chunk + 1, 0, []
-                    rows, pair, text, times = aligner.align_all(part)
-                    held.append((pair, text + slot, times))
-                    columns = dict(zip([*COUNTS, "groups_sha256"], map(pa.array, zip(*rows))))
-                    yield _stored(chunk, slot=pa.array(range(slot, slot + len(part)), pa.int32()),
-                                  doc_id=ids.slice(done, len(part)), **columns)
-                    slot, done = slot + len(part), done + len(part)
+                if slot + len(run) > CHUNK_DOCUMENTS or sum(len(x[0]) for x in held) > CHUNK_POSTINGS:
+                    yield from close()
+                    chunk, slot, held = chunk + 1, 0, []
+                rows, pair, text, times = aligner.align_all(run)
+                held.append((pair, text + slot, times))
+                columns = dict(zip([*COUNTS, "groups_sha256"], map(pa.array, zip(*rows))))
+                yield _stored(chunk, slot=pa.array(range(slot, slot + len(run)), pa.int32()),
+                              doc_id=ids.slice(done, len(run)), **columns)
+                slot, done = slot + len(run), done + len(run)
         if held:
             yield from close()
 

@@ -33,7 +33,7 @@ NEIGHBOURS = 15
 SHARPNESS = 20.0
 SAMPLE_ROWS = 6_000
 REJECT_BELOW = 0.3
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 19
 
 
 def term_counts(texts: list[str]) -> np.ndarray:

@@ -13,14 +13,17 @@ _STEP = 0x9E3779B97F4A7C15 | 1
 _BACK = pow(_STEP, -1, 1 << 64)
 
 
-def runs_of_texts(texts: pa.Array, most_chars: int) -> Iterator[list[str]]:
-    """The texts in order, NULL as empty, in lists of about `most_chars` or of one longer text."""
+def runs_of_texts(texts: pa.Array, most_chars: int, most_rows: int = 1_000) -> Iterator[list[str]]:
+    """The texts in order, NULL as empty, in lists of about `most_chars` or of one longer text.
+
+    No list holds more than `most_rows`, as many short texts can need more memory than a few long ones.
+    """
     run, held = [], 0
     for value in texts:
         text = value.as_py() or ""
         run.append(text)
         held += len(text)
-        if held >= most_chars:
+        if held >= most_chars or len(run) == most_rows:
             yield run
             run, held = [], 0
     if run:

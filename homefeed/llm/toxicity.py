@@ -7,10 +7,11 @@ for both classes. A word's evidence is the toxic log-likelihood less the ordinar
 document is judged by its strongest words and by its mean, and a logistic fit on labelled documents
 that the counts have not seen turns these into a score.
 
-Every distinct run has counts of its own, so the tables grow with the corpus. Class counts come from a
-sample of at most `sample_rows` labelled documents. A run that neither class has seen gives the evidence
-of its context alone, because the shared counts weigh the same on both sides, so the broadcast model
-holds only the runs and contexts of labelled documents.
+Every distinct run has counts of its own, gathered in Spark over the whole corpus. Class counts come from
+a sample of at most `sample_rows` labelled documents. A run that neither class has seen gives the evidence
+of its context alone, because the shared counts weigh the same on both sides. So only the runs of labelled
+documents, with the shared counts of their endings, are brought to the driver and broadcast, which
+`sample_rows` bounds at every corpus size.
 
 NULL and empty texts carry no evidence; they get the score that the fit gives to none. Without labels
 of both kinds every score is the share of toxic labels, or 0 without any label.
@@ -23,11 +24,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homefeed.llm.labelled import fold, held_out, labelled_ids, labelled_texts
 from homefeed.llm.texts import SPACE, join_bytes, runs_of_texts, words
+from homefeed.session import checkpointed
 from homefeed.sources.feed import read_table
 
 ORDER = 7
@@ -36,7 +39,7 @@ STRONGEST = 4
 SAMPLE_ROWS = 50_000
 CHECKED_FOLD = 4
 REJECT_FROM = 0.5
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 19
 COUNTS = "code bigint, toxic bigint, ordinary bigint"
 _LOWER = np.arange(256, dtype="u1")
 _LOWER[65:91] += 32
@@ -71,7 +74,7 @@ class RunTable:
         order = np.argsort(hashed)
         bits = len(code).bit_length() + 1
         self.shift = np.uint64(64 - bits)
-        self.first = np.searchsorted(hashed[order], np.arange(1 << bits, dtype="u8") << self.shift)
+        self.first = np.searchsorted(hashed[order], np.arange(1 << bits, dtype="u8") << self.shift).astype("u4")
         # The last place stops every search and holds no code.
         self.hashes = np.append(hashed[order], np.uint64(2**64 - 1))
         self.values = np.append(value[order], 0).astype("f4")
@@ -92,15 +95,26 @@ class RunTable:
         return np.where(known, self.values[at], np.float32(0)), known
 
 
-def backoff(code: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """P(last byte | the bytes before it) of the wanted runs, under the shared counts of all distinct runs."""
-    chance = np.full(1, 1 / 256)
-    shorter = np.zeros(1, "i8")
-    for order in range(1, ORDER):
-        grams, seen = np.unique(np.unique(code & ((1 << 8 * (order + 1)) - 1)) & ((1 << 8 * order) - 1), return_counts=True)
-        _, context = np.unique(grams >> 8, return_inverse=True)
-        total, kinds = np.bincount(context, seen)[context], np.bincount(context)[context]
-        below = chance[np.searchsorted(shorter, grams & ((1 << 8 * (order - 1)) - 1))] if order > 1 else chance[0]
+def shared_counts(runs: DataFrame) -> Iterator[pa.Table]:
+    """What all distinct runs say about the endings of labelled ones, from the longest endings to single bytes.
+
+    `runs` has code and labelled. Each table has an ending's code, seen (distinct bytes before it), and, of all
+    endings with the same bytes before the last, total (the sum of seen) and kinds (their number).
+    """
+    alike = Window.partitionBy(F.shiftright("code", 8))
+    for order in range(ORDER - 1, 0, -1):
+        ending = F.col("code").bitwiseAND(F.lit((1 << 8 * order) - 1)).alias("code")
+        runs = checkpointed(runs.groupBy(ending).agg(F.count("*").alias("seen"), F.max("labelled").alias("labelled")))
+        yield runs.select("*", F.sum("seen").over(alike).alias("total"), F.count("*").over(alike).alias("kinds")).where(
+            "labelled").drop("labelled").orderBy("code").toArrow()
+
+
+def backoff(wanted: np.ndarray, levels: list[pa.Table]) -> np.ndarray:
+    """P(last byte | the bytes before it) of the wanted runs, from `shared_counts`."""
+    chance, shorter = np.full(1, 1 / 256), np.zeros(1, "i8")
+    for order, level in enumerate(reversed(levels), 1):
+        grams, seen, total, kinds = (level[c].to_numpy() for c in ("code", "seen", "total", "kinds"))
+        below = chance[np.searchsorted(shorter, grams & ((1 << 8 * (order - 1)) - 1))]
         chance = (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * below) / total
         shorter = grams
     return chance[np.searchsorted(shorter, wanted & ((1 << 8 * (ORDER - 1)) - 1))]
@@ -113,13 +127,11 @@ class ToxicityModel:
     seen: RunTable
     unseen: RunTable
     fitted: np.ndarray
+    shared: Broadcast | None = None
 
     @classmethod
-    def of_counts(cls, code: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
-        """Build the evidence tables from the class counts of every distinct run."""
-        labelled = (toxic > 0) | (ordinary > 0)
-        shared = backoff(code, code[labelled]) if labelled.any() else np.zeros(0)
-        code, toxic, ordinary = code[labelled], toxic[labelled], ordinary[labelled]
+    def of_counts(cls, code: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, shared: np.ndarray) -> ToxicityModel:
+        """Build the evidence tables from the class counts and shared chances of labelled documents' runs."""
         contexts, context = np.unique(code >> 8, return_inverse=True)
         seen, unseen = np.zeros(len(code)), np.zeros(len(contexts))
         for sign, own in ((1, toxic), (-1, ordinary)):
@@ -166,10 +178,6 @@ class ToxicityModel:
             weights -= np.linalg.solve(curve, slope)
         self.fitted = weights
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """The chance, from 0 to 1, that each text is toxic."""
-        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.fitted, -30, 30)))
-
 
 def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of byte runs by class: label 1, label 0 and any other text, whose runs are only listed."""
@@ -192,15 +200,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     counted = labels.where(fold("doc_id") != CHECKED_FOLD)
     sample = labelled_ids(counted, "toxic", sample_rows)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_labelled"), "left")
-    counts = (
+    runs = checkpointed(
         texts.select("text", "label").mapInArrow(count_runs, COUNTS)
         .groupBy("code").agg(F.sum("toxic").cast("float").alias("toxic"), F.sum("ordinary").cast("float").alias("ordinary"))
-        .toArrow()
-    )
-    model = ToxicityModel.of_counts(*(counts[c].to_numpy() for c in ("code", "toxic", "ordinary")))
-    del counts
+        .withColumn("labelled", (F.col("toxic") > 0) | (F.col("ordinary") > 0)))
+    known = runs.where("labelled").drop("labelled").toArrow()
+    code, toxic, ordinary = (known[c].to_numpy() for c in ("code", "toxic", "ordinary"))
+    shared = backoff(code, list(shared_counts(runs.select("code", "labelled")))) if len(code) else np.zeros(0)
+    model = ToxicityModel.of_counts(code, toxic, ordinary, shared)
+    del known, code, toxic, ordinary, shared
+    model.shared = documents.sparkSession.sparkContext.broadcast(model)
     checked = labelled_texts(documents, labels.where(fold("doc_id") == CHECKED_FOLD), "toxic", sample_rows // 5)
-    seen = checked.select("doc_id", "label", _evidence("text", model).alias("evidence")).toPandas()
+    seen = checked.select("doc_id", "label", text_evidence("text", model).alias("evidence")).toPandas()
     if seen["label"].nunique() == 2:
         seen = seen.sort_values(["doc_id", "label"])
         model.fit(np.stack(seen["evidence"]), seen["label"].to_numpy())
@@ -209,8 +220,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     return model
 
 
-def _evidence(text: str, model: ToxicityModel) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(model)
+def text_evidence(text: str, model: ToxicityModel) -> Column:
+    """What `ToxicityModel.evidence` says of each text."""
+    shared = model.shared
 
     @F.arrow_udf("array<double>")
     def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -223,13 +235,13 @@ def _evidence(text: str, model: ToxicityModel) -> Column:
 
 def toxicity_score(text: str, model: ToxicityModel) -> Column:
     """The score of a text column, from 0 to 1."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    shared, fitted = model.shared, model.fitted
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            runs = [shared.value.score(run) for run in runs_of_texts(batch, RUN_CHARS)]
-            yield pa.array(np.concatenate(runs) if runs else [], pa.float64())
+            told = [shared.value.evidence(run) @ fitted for run in runs_of_texts(batch, RUN_CHARS)]
+            yield pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(told), -30, 30))) if told else [], pa.float64())
 
     return score(text)
 
