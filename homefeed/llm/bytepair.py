@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.llm.texts import runs_of_texts
@@ -32,7 +32,6 @@ NO_MERGE = 2**31 - 1
 KNOWN_PIECES = 400_000
 NEW_WORDS = 50_000
 RUN_CHARS = 1 << 21
-BATCH_ROWS = 1_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -58,6 +57,11 @@ class MergeTable:
         self.keys = np.array(sorted(merges), "i8")
         self.merged = np.array([merges[k] for k in self.keys.tolist()], "i8")
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], "i8")
+        lowest = np.full(max(ranks.values()) + 1, NO_MERGE)
+        for part in (self.keys >> 32, self.keys & (1 << 32) - 1):
+            np.minimum.at(lowest, part, self.merged)
+        # A token that only merges into later ones can be made at all its places at once.
+        self.at_once = lowest > np.arange(len(lowest))
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merged id of each pair, which is also its rank, or NO_MERGE."""
@@ -69,8 +73,8 @@ class MergeTable:
 def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
     """The ids of each word, from one replay of the merges over all of them together.
 
-    The lowest rank present anywhere goes first, at the leftmost place of every word that has it,
-    which is the order that each word would follow alone.
+    The lowest rank present anywhere goes first. It goes to the leftmost place of every word that has it, or
+    to all places at once where that can't open a lower rank, which gives what each word would get alone.
     """
     sizes = np.array([len(w) for w in words])
     n = int(sizes.sum())
@@ -105,20 +109,26 @@ def replay_merges(words: list[bytes], table: MergeTable) -> list[bytes]:
     while queue:
         rank = heapq.heappop(queue)
         at = np.concatenate(places.pop(rank))
-        at = np.sort(at[rank_at[at] == rank])
+        at = np.unique(at[rank_at[at] == rank])
         if not len(at):
             continue
-        own = word[at]
-        first = np.append(True, own[1:] != own[:-1])
-        if not first.all():
-            places[rank] = [at[~first]]
-            heapq.heappush(queue, rank)
-            at = at[first]
+        if table.at_once[rank]:
+            # Of places that overlap, as in a run of one letter, every second one goes.
+            begins = np.append(True, after[at[:-1]] != at[1:])
+            at = at[(np.arange(len(at)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]) % 2 == 0]
+        else:
+            own = word[at]
+            first = np.append(True, own[1:] != own[:-1])
+            if not first.all():
+                places[rank] = [at[~first]]
+                heapq.heappush(queue, rank)
+                at = at[first]
         gone = after[at]
-        follower, leader = after[gone], before[at]
+        follower = after[gone]
         token[at] = rank
         after[at] = follower
         before[follower] = at
+        leader = before[at]
         alive[gone] = False
         rank_at[gone] = NO_MERGE
         touched = np.concatenate([at, leader])
@@ -197,32 +207,29 @@ def _codec(content: bytes) -> BytePairCodec:
     return _codecs[key]
 
 
-def encode_text(text: Column, ranks: bytes) -> Column:
-    """The ids of a text column, four bytes each.
+def round_trip(documents: DataFrame, ranks: bytes) -> DataFrame:
+    """Every document's ids, and what they decode to.
 
-    Texts and their ids travel in batches of BATCH_ROWS, as batches of long texts take much memory.
+    `documents` has doc_id and text; other columns are ignored. Returns doc_id, ids, decoded (bytes) and
+    intact (whether they are the text's). One worker does both ways and hands its results over run by run,
+    which takes far less memory than two workers with whole batches.
     """
-    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
         for batch in batches:
-            yield pa.array([ids for run in runs_of_texts(batch, RUN_CHARS) for ids in codec.encode_all(run)], pa.binary())
-
-    return encode(text)
-
+            done = 0
+            for run in runs_of_texts(batch.column(1), RUN_CHARS):
+                ids = codec.encode_all(run)
+                decoded = [codec.decode(own) for own in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(done, len(run)), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()),
+                     pa.array([own == text.encode() for own, text in zip(decoded, run)])],
+                    ["doc_id", "ids", "decoded", "intact"])
+                done += len(run)
 
-def decode_ids(ids: Column, ranks: bytes) -> Column:
-    """The UTF-8 bytes of a column of encoded ids; NULL gives empty bytes."""
-
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(ranks)
-        for batch in batches:
-            yield pa.array([codec.decode(v.as_py()) for v in batch], pa.binary())
-
-    return decode(ids)
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        coded, "doc_id bigint, ids binary, decoded binary, intact boolean")
 
 
 def rank_file() -> bytes:
@@ -230,18 +237,11 @@ def rank_file() -> bytes:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def tokenize(documents: DataFrame, ranks: bytes) -> DataFrame:
-    """doc_id, ids and n_tokens of every document row."""
-    return documents.select("doc_id", encode_text("text", ranks).alias("ids")).withColumn(
-        "n_tokens", (F.octet_length("ids") / 4).cast("long"))
-
-
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the bytes they decode to.
 
     Columns: doc_id, n_tokens, ids_sha256, decoded_sha256. One row per document row.
     """
-    ranks = rank_file()
-    return tokenize(read_table(spark, tables_dir, "documents"), ranks).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", ranks), 256).alias("decoded_sha256"))
+    return round_trip(read_table(spark, tables_dir, "documents"), rank_file()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

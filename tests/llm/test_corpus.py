@@ -54,9 +54,15 @@ def test_merge_replay_encodes_like_tiktoken(codec, texts):
 
 
 def test_documents_decode_to_their_text(spark, documents):
-    ranks = bytepair.rank_file()
-    rows = documents.select("text", bytepair.decode_ids(bytepair.encode_text("text", ranks), ranks).alias("back")).collect()
-    assert all(bytes(r.back).decode() == (r.text or "") for r in rows)
+    rows = bytepair.round_trip(documents, bytepair.rank_file()).collect()
+    assert all(r.intact for r in rows)
+    texts = {r.doc_id: r.text or "" for r in documents.collect()}
+    assert {r.doc_id: bytes(r.decoded).decode() for r in rows} == texts
+
+
+def test_a_very_long_word_of_one_letter_is_encoded(codec):
+    text = "a" * 1_000_000
+    assert np.frombuffer(codec[0].encode_all([text])[0], "<u4").tolist() == codec[1].encode_ordinary(text)
 
 
 @settings(max_examples=40, deadline=None)
