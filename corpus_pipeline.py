@@ -67,11 +67,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, with a check that they decode to its text."""
-    ranks = bytepair.rank_file()
-    encoded = docs.select("doc_id", "text", bytepair.encode_text("text", ranks).alias("ids"))
-    whole = bytepair.decode_ids("ids", ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", whole.alias("decodes_to_text"))
+    return bytepair.round_trip(docs, bytepair.rank_file()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("intact").alias("decodes_to_text"))
 
 
 STAGES = [
