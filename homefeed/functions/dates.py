@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

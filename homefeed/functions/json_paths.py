@@ -55,9 +55,15 @@ def json_array(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def json_number(v: Column, path: str) -> Column:
-    """A JSON number or numeric text with its fraction; NULL otherwise."""
-    return F.try_variant_get(v, path, "double")
+def json_text(v: Column, path: str) -> Column:
+    """A JSON string as is; NULL for anything else, numbers included."""
+    node = F.try_variant_get(v, path, "variant")
+    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(node, "$", "string"))
+
+
+def reports_status(v: Column, status: int) -> Column:
+    """Whether a body is an object with this status, as a number of that value or as exactly its digits in text."""
+    return is_object(v) & F.coalesce(json_double(v, "$.status") == status, json_text(v, "$.status") == str(status), F.lit(False))
 
 
 def read_field(v: Column, path: str, kind: str) -> Column:

@@ -303,7 +303,7 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_path_get(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first branding name of each result."""
     ex = feed.explode_results(_responses(spark, tables_dir))
-    return ex.select("response_id", "result_index", jp.json_string(F.col(feed._R), "$.branding[0].name").alias("broker"))
+    return ex.select("response_id", "result_index", jp.json_text(F.col(feed._R), "$.branding[0].name").alias("broker"))
 
 
 def feature_array(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -556,6 +556,16 @@ def listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.listing_versions(_t(spark, tables_dir, "feed_archive"))
 
 
+def days_on_market(spark: SparkSession, tables_dir: str, days: int = 21) -> DataFrame:
+    """How long listings stayed in the feed before they sold or vanished, per market and month."""
+    return history.days_on_market(_t(spark, tables_dir, "feed_history"), days)
+
+
+def price_cut_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many listings were reduced and by how much, per market and week."""
+    return history.price_cuts(_t(spark, tables_dir, "feed_history"))
+
+
 def stale_listing_report(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Properties loaded as for sale that the feed has not returned for some days."""
     return history.stale_listings(_fact(spark, tables_dir), _t(spark, tables_dir, "feed_archive"), days)

@@ -24,14 +24,14 @@ def approx_distinct_properties(staged: DataFrame) -> DataFrame:
     est = staged.groupBy("run_date").agg(
         F.approx_count_distinct("property_id", DISTINCT_RSD).alias("_hll")
     )
-    small_days = est.where(F.col("_hll") < EXACT_BELOW).select("run_date")
+    small_days = est.where(F.col("_hll") < EXACT_BELOW).select(F.col("run_date").alias("_day"))
     exact = (
-        staged.join(small_days, "run_date", "left_semi")
+        staged.join(small_days, F.col("run_date").eqNullSafe(F.col("_day")), "left_semi")
         .where(F.col("property_id").isNotNull())
         .select("run_date", "property_id").distinct()
-        .groupBy("run_date").agg(F.count(F.lit(1)).alias("_exact"))
+        .groupBy(F.col("run_date").alias("_day")).agg(F.count(F.lit(1)).alias("_exact"))
     )
-    return est.join(exact, "run_date", "left").select(
+    return est.join(exact, F.col("run_date").eqNullSafe(F.col("_day")), "left").select(
         "run_date",
         F.when(F.col("_hll") < EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
         .otherwise(F.col("_hll")).cast("double").alias("estimate"),

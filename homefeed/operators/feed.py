@@ -1,6 +1,7 @@
 """Feed responses to flat listing rows.
 
-A response body is parsed once into VARIANT; results are exploded with their position and every
+A response body is parsed once into VARIANT, and jobs that need it more than once store it as a
+Parquet column first; results are exploded with their position and every
 listing field is read by path with native expressions, so the whole flattening runs in
 whole-stage codegen with no Python in the row path. The only shuffles are the per-fetch status
 aggregate (partial aggregation, one small row per fetch) and the per-property latest-fetch rule.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from homefeed import specs
 from homefeed.functions import dates, json_paths as jp
+from homefeed.session import scratch_root
 
 # Why a response cannot be used, in the order the checks apply.
 RESPONSE_REASONS = ("null_body", "not_json", "no_status", "status_not_200", "no_results")
@@ -24,32 +26,50 @@ FETCH_FAILING_REASONS = ("null_body", "not_json", "no_status", "no_results")
 REJECT_REASONS = ("other_day", "no_property_id", "no_line", "no_status")
 
 _V = "_body_v"
+_HAS_BODY = "_has_body"
 _R = "_result_v"
 
 
-def response_reason(body: Column, v: Column) -> Column:
-    """The first reason a response is unusable, or NULL when it can be flattened."""
-    status = jp.json_number(v, "$.status")
+def response_reason() -> Column:
+    """The first reason a response with a parsed body is unusable, or NULL when it can be flattened."""
+    v = F.col(_V)
     return (
-        F.when(body.isNull(), F.lit("null_body"))
+        F.when(~F.col(_HAS_BODY), F.lit("null_body"))
         .when(~jp.is_object(v) | v.isNull(), F.lit("not_json"))
         .when(~jp.key_present(v, "$.status"), F.lit("no_status"))
-        .when(status.isNull() | (status != 200), F.lit("status_not_200"))
+        .when(~jp.reports_status(v, 200), F.lit("status_not_200"))
         .when(jp.json_array(v, specs.RESULTS_PATH).isNull(), F.lit("no_results"))
     )
 
 
 def with_parsed_body(responses: DataFrame) -> DataFrame:
-    """Responses with their parsed body. JSON objects may repeat a key, and the last value counts."""
+    """Responses with their parsed body. JSON objects may repeat a key, and the last value counts.
+
+    Responses that come from `store_parsed` are left as they are.
+    """
+    if _V in responses.columns:
+        return responses
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return responses.withColumn(_V, jp.parse_body(F.col("body")))
+    return responses.withColumns({_V: jp.parse_body(F.col("body")), _HAS_BODY: F.col("body").isNotNull()})
+
+
+def store_parsed(responses: DataFrame) -> DataFrame:
+    """Responses with their bodies parsed and stored as a VARIANT column, for all uses that follow.
+
+    Every function here takes them in place of raw responses and then parses nothing.
+    """
+    if _V in responses.columns:
+        return responses
+    path = f"{scratch_root(responses.sparkSession)}/parsed"
+    with_parsed_body(responses).drop("body").write.parquet(path)
+    return responses.sparkSession.read.parquet(path)
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
     """One row per unusable response with the first reason it fails."""
     parsed = with_parsed_body(responses)
     return (
-        parsed.select("response_id", "fetch_id", response_reason(F.col("body"), F.col(_V)).alias("reason"))
+        parsed.select("response_id", "fetch_id", response_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -57,8 +77,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 def status_ok(responses: DataFrame) -> DataFrame:
     """Responses whose body is a JSON object reporting status 200 (number or text)."""
     parsed = with_parsed_body(responses)
-    v = F.col(_V)
-    return parsed.where(jp.is_object(v) & (jp.json_number(v, "$.status") == 200)).drop(_V)
+    return parsed.where(jp.reports_status(F.col(_V), 200)).drop(_V, _HAS_BODY)
 
 
 def explode_results(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -69,7 +88,7 @@ def explode_results(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     """
     parsed = with_parsed_body(responses)
     v = F.col(_V)
-    usable = parsed.where(jp.is_object(v) & (jp.json_number(v, "$.status") == 200))
+    usable = parsed.where(jp.reports_status(v, 200))
     cols = ["response_id", *[c for c in keep if c != "response_id"]]
     return usable.select(
         *cols, F.posexplode(jp.json_array(v, specs.RESULTS_PATH)).alias("result_index", _R)
@@ -128,9 +147,8 @@ def restrict_to_run_date(responses: DataFrame, run_date: _dt.date) -> DataFrame:
 
 def fetch_status(responses: DataFrame) -> DataFrame:
     """Per fetch: its first ``fetched_at`` and whether any of its bodies makes it fail."""
-    parsed = with_parsed_body(responses.select("fetch_id", "fetched_at", "body"))
-    reason = response_reason(F.col("body"), F.col(_V))
-    failing = F.coalesce(reason.isin(*FETCH_FAILING_REASONS), F.lit(False))
+    parsed = with_parsed_body(responses)
+    failing = F.coalesce(response_reason().isin(*FETCH_FAILING_REASONS), F.lit(False))
     return parsed.groupBy("fetch_id").agg(
         F.min("fetched_at").alias("fetch_first_at"),
         F.max(failing.cast("int")).alias("_failed"),
@@ -151,19 +169,19 @@ def ingest(responses: DataFrame, run_date: _dt.date | str | None = None,
 def ingested_results(responses: DataFrame, run_date: _dt.date | str | None = None,
                      run_dates: list[_dt.date] | None = None) -> DataFrame:
     """The rows of `ingest` with the response_id and result_index each came from."""
-    src = responses
-    if run_date is not None:
-        src = restrict_to_run_date(responses, dates.as_date(run_date))
-    elif run_dates is not None:
-        src = responses.where(dates.run_date_stamp("fetched_at").isin(*[dates.as_date(d) for d in run_dates]))
-    if src is responses:
-        fetch_scope = responses
-    else:
-        fetch_scope = fetches_of(responses, src)
-    good_fetches = fetch_status(fetch_scope).where(~F.col("failed")).select("fetch_id", "fetch_first_at")
+    def chosen(rows: DataFrame) -> DataFrame:
+        if run_date is not None:
+            return restrict_to_run_date(rows, dates.as_date(run_date))
+        if run_dates is not None:
+            return rows.where(dates.run_date_stamp("fetched_at").isin(*[dates.as_date(d) for d in run_dates]))
+        return rows
+
+    everything = run_date is None and run_dates is None
+    parsed = store_parsed(responses if everything else fetches_of(responses, chosen(responses)))
+    good_fetches = fetch_status(parsed).where(~F.col("failed")).select("fetch_id", "fetch_first_at")
 
     # Kept results are flattened before the join, so no raw body is ever shuffled.
-    flat = accepted_results(src).select(
+    flat = accepted_results(chosen(parsed)).select(
         "fetch_id", "run_date", "response_id", "result_index", *listing_columns(F.col(_R)))
     return latest_fetch_only(flat.join(good_fetches, "fetch_id"))
 
@@ -188,7 +206,7 @@ def fetches_of(responses: DataFrame, subset: DataFrame) -> DataFrame:
 
 def accepted_results(responses: DataFrame) -> DataFrame:
     """Results of the run day that carry every required key."""
-    stamped = with_run_date(responses.select("response_id", "fetch_id", "fetched_at", "body"))
+    stamped = with_run_date(responses)
     exploded = explode_results(stamped, keep=("fetch_id", "run_date"))
     r = F.col(_R)
     return exploded.where(in_run_day(r, F.col("run_date")) & has_required_keys(r))

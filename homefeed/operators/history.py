@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homefeed.functions import casts, json_paths as jp
+from homefeed.functions import casts, dates, json_paths as jp
 from homefeed.operators import feed
 from homefeed.operators.components import connected_components
 
 
+SIGHTING_ORDER = ("fetched_at", "response_id", "result_index")
+
+
 def price_history(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Every distinct price of each property, numbered by the day it was first seen.
 
@@ -30,18 +33,25 @@ def price_history(facts: DataFrame, staged: DataFrame) -> DataFrame:
     return prices.select("property_id", F.row_number().over(order).alias("position"), "list_price", "first_seen")
 
 
+def listing_sightings(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each time a response returned a listing: its id, status, price, and place in SIGHTING_ORDER.
+
+    `keep` names further columns of the response. Listings without an id are left out.
+    """
+    result = F.col("_result_v")
+    return feed.explode_results(responses, keep=("fetched_at", *keep)).select(
+        jp.json_string(result, "$.property_id").alias("property_id"), jp.json_string(result, "$.status").alias("status"),
+        jp.json_double(result, "$.list_price").alias("list_price"), *SIGHTING_ORDER, *keep,
+    ).where("property_id IS NOT NULL")
+
+
 def listing_versions(responses: DataFrame) -> DataFrame:
     """The runs of fetches that returned a listing with the same status and price.
 
     A value that comes back starts a new version, and a fetch that misses the listing ends none.
     valid_to is when the next version was first seen, NULL for the last one.
     """
-    result = F.col("_result_v")
-    sightings = feed.explode_results(responses, keep=("fetched_at",)).select(
-        jp.json_string(result, "$.property_id").alias("property_id"), jp.json_string(result, "$.status").alias("status"),
-        jp.json_double(result, "$.list_price").alias("list_price"), "fetched_at", "response_id", "result_index",
-    ).where("property_id IS NOT NULL")
-    order = Window.partitionBy("property_id").orderBy("fetched_at", "response_id", "result_index")
+    sightings, order = listing_sightings(responses), Window.partitionBy("property_id").orderBy(*SIGHTING_ORDER)
     same = F.lag("status").over(order).eqNullSafe(F.col("status")) & F.lag("list_price").over(order).eqNullSafe(
         F.col("list_price"))
     starts = sightings.withColumn("_starts", ((F.row_number().over(order) == 1) | ~same).cast("int"))
@@ -55,6 +65,47 @@ def listing_versions(responses: DataFrame) -> DataFrame:
         "property_id", "version", "status", "list_price", "valid_from", following.alias("valid_to"), "sightings")
 
 
+def days_on_market(responses: DataFrame, days: int = 21) -> DataFrame:
+    """How long listings stayed in the feed, per market of their first sighting and month of their end.
+
+    A stay ends when the listing is first returned as sold, or with its last sighting once that lies `days`
+    days before the latest response. Listings that may still be offered don't count yet.
+    """
+    latest = responses.agg(F.max("fetched_at")).first()[0]
+    stays = listing_sightings(responses, ("state_code", "city")).groupBy("property_id").agg(
+        F.min(F.struct(*SIGHTING_ORDER, "state_code", "city")).alias("first"), F.max("fetched_at").alias("last"),
+        F.min(F.when(F.col("status") == "sold", F.col("fetched_at"))).alias("sold_at"))
+    gone = F.when(F.col("last") <= F.lit(latest).cast("timestamp") - F.make_dt_interval(F.lit(days)), F.col("last"))
+    ended = stays.withColumn("end", dates.utc_date(F.coalesce("sold_at", gone))).where("end IS NOT NULL")
+    stay = F.datediff("end", dates.utc_date("first.fetched_at"))
+    return ended.groupBy("first.state_code", "first.city", dates.month_start("end").alias("month")).agg(
+        F.count("sold_at").alias("sold"), F.count_if(F.col("sold_at").isNull()).alias("vanished"),
+        F.avg(stay).alias("mean_days"), F.median(stay).alias("median_days"))
+
+
+def price_cuts(responses: DataFrame) -> DataFrame:
+    """How many listings were offered and reduced, and by how much, per market and week (named by its Monday).
+
+    A cut is a price below the one that the listing last had, wherever and whenever that was. Missing prices
+    and those not above 0 are passed over.
+    """
+    place = ["state_code", "city", "week"]
+    order = Window.partitionBy("property_id").orderBy(*SIGHTING_ORDER)
+    price = F.when(F.col("list_price") > 0, F.col("list_price"))
+    before = F.last(price, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    cut = F.when(price < F.col("before"), F.col("before") - price)
+    listings = (
+        listing_sightings(responses, ("state_code", "city")).withColumn("before", before)
+        .withColumn("week", F.trunc(dates.utc_date("fetched_at"), "week"))
+        .groupBy(*place, "property_id").agg(
+            F.count(cut).alias("cuts"), F.sum(cut).alias("cut"), F.sum(cut / F.col("before")).alias("share"))
+    )
+    return listings.groupBy(*place).agg(
+        F.count("*").alias("offered"), F.count_if(F.col("cuts") > 0).alias("reduced"), F.sum("cuts").alias("cuts"),
+        F.try_divide(F.sum("cut"), F.sum("cuts")).alias("mean_cut"),
+        F.try_divide(F.sum("share"), F.sum("cuts")).alias("mean_cut_share"))
+
+
 def stale_listings(facts: DataFrame, responses: DataFrame, days: int = 7) -> DataFrame:
     """Properties last loaded as for sale that no fetch has returned for at least `days` days.
 

@@ -31,6 +31,7 @@ def fetch_coverage_report(responses: DataFrame, markets: DataFrame) -> DataFrame
     active or has a response.
     """
     place = ["state_code", "city"]
+    responses = feed.store_parsed(responses)
     stamped = feed.with_run_date(responses)
     kept = feed.ingested_results(responses).groupBy("response_id").agg(F.count("*").alias("kept"))
     unusable = feed.validate_responses(responses).select("response_id", F.lit(0).alias("usable"))
@@ -44,8 +45,9 @@ def fetch_coverage_report(responses: DataFrame, markets: DataFrame) -> DataFrame
     days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
     every = markets.where("active").select(place).unionByName(responses.select(place)).distinct().select(
         days.alias("run_date"), *place)
-    return every.join(counts, ["run_date", *place], "left").select(
-        "run_date", *place, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "usable", "kept")])
+    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("run_date", *place)]
+    return every.alias("e").join(counts.alias("c"), same, "left").select(
+        "e.run_date", *[f"e.{c}" for c in place], *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("requests", "usable", "kept")])
 
 
 def duplicate_listing_report(staged: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def fetch_saturation_check(responses: DataFrame) -> DataFrame:
     parsed = feed.with_parsed_body(feed.with_run_date(responses))
     v = F.col(feed._V)
     results = jp.json_array(v, specs.RESULTS_PATH)
-    ok = parsed.where(jp.is_object(v) & (jp.json_int(v, "$.status") == 200) & results.isNotNull())
+    ok = parsed.where(jp.reports_status(v, 200) & results.isNotNull())
     n = F.size(results)
     last_date = F.try_variant_get(F.element_at(results, -1), "$.list_date", "string")
     inside = F.coalesce(last_date.contains(feed.day_text(F.col("run_date"))), F.lit(False))

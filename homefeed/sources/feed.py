@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed import specs
+from homefeed.functions import json_paths as jp
+from homefeed.operators.feed import with_parsed_body
 from homefeed.session import is_folder
 
 # The fetch and its transports run in Python workers; ship them by value so executors do not
@@ -58,18 +60,24 @@ def further_requests(latest: DataFrame, replies: DataFrame) -> DataFrame:
     """The requests that follow the `latest` ones, for markets whose last page was full.
 
     A market's last page is its furthest usable reply to the latest requests, so a feed that only fails is
-    not asked on. Each such market is asked for twice as many pages as before.
+    not asked on, and neither is one whose last page brings no property that earlier pages lack, as when it
+    ignores the offset. Each other market is asked for twice as many pages as before.
     """
     market = ["endpoint", "state_code", "city"]
 
     def same(right: str, columns: list[str]) -> Column:
         return reduce(lambda a, b: a & b, [F.col(f"l.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
 
-    results = F.try_variant_get(F.try_parse_json("body"), "$.data.home_search.results", "array<variant>")
+    ids = F.transform(jp.json_array(F.col("_body_v"), specs.RESULTS_PATH), lambda r: jp.json_string(r, "$.property_id"))
+    pages = with_parsed_body(replies).where(jp.reports_status(F.col("_body_v"), 200)).select(
+        *market, "req_offset", "req_limit", ids.alias("ids")).where("ids IS NOT NULL")
+    first_seen = pages.select(*market, "req_offset", F.explode("ids").alias("id")).groupBy(*market, "id").agg(
+        F.min("req_offset").alias("req_offset"))
     full = (
-        replies.alias("r").join(F.broadcast(latest.alias("l")), same("r", [*market, "req_offset"]), "left_semi")
-        .where((F.col("http_status") == 200) & results.isNotNull())
-        .groupBy(*market).agg(F.max_by(F.size(results) >= F.col("req_limit"), "req_offset").alias("_full")).where("_full")
+        pages.alias("r").join(F.broadcast(latest.alias("l")), same("r", [*market, "req_offset"]), "left_semi")
+        .groupBy(*market).agg(F.max_by(F.size("ids") >= F.col("req_limit"), "req_offset").alias("_full"),
+                              F.max("req_offset").alias("req_offset")).where("_full")
+        .alias("l").join(first_seen.alias("n"), same("n", [*market, "req_offset"]), "left_semi")
     )
     spans = latest.groupBy(*market).agg(
         (F.max(F.col("req_offset") + F.col("req_limit")) - F.min("req_offset")).alias("_span"))

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from homefeed import specs
 from homefeed.functions import dates
+from homefeed.session import checkpointed
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -128,6 +129,17 @@ class Warehouse:
             rows = self.coerced(facts, specs.FACT_TABLE).hint("rebalance", "insert_date")
             rows.write.insertInto(self.name(specs.FACT_TABLE), overwrite=True)
 
+    def forget_members(self, day: _dt.date | str, first_keys: dict[str, int]) -> None:
+        """Take back dimension members first seen on a day or later whose keys are above `first_keys`.
+
+        Facts that use them must be loaded again.
+        """
+        for spec in specs.DIMENSIONS:
+            seen = F.col("date" if spec.name == "dim_date" else "insert_date")
+            old = self.table(spec.name).where((seen < F.lit(dates.as_date(day))) | (F.col(spec.sk_col) <= first_keys[spec.name]))
+            # The rows to keep come from the table that is written, so they are stored first.
+            self.coerced(checkpointed(old), spec.name).write.insertInto(self.name(spec.name), overwrite=True)
+
     def fact_days(self) -> list[_dt.date]:
         """Days that have a fact partition, read from the catalog rather than the data."""
         out = []

@@ -101,3 +101,17 @@ def test_against_sql(spark, data_dir, size):
     con = duck_connection(folder)
     assert diff(jobs.listing_price_history(spark, folder), con, history.PRICE_HISTORY_SQL) is None
     assert diff(jobs.comparable_listings(spark, folder), con, comparables.COMPARABLE_LISTINGS_SQL) is None
+
+
+def test_stays_end_when_sold_or_lost_from_sight(spark, responses):
+    got = {tuple(r) for r in history.days_on_market(responses, days=1).collect()}
+    # 7 sold on the 6th after 4 days; 8 was last seen on the 5th, a day before the latest response.
+    assert got == {("NY", "Troy", dt.date(2024, 3, 1), 1, 1, 3.5, 3.5)}
+    assert history.days_on_market(responses, days=2).collect()[0]["vanished"] == 0
+    assert history.days_on_market(responses.limit(0)).count() == 0
+
+
+def test_cuts_compare_with_the_last_known_price(spark, responses):
+    got = {tuple(r) for r in history.price_cuts(responses).collect()}
+    # The 2nd and 3rd lie in the week of 26 February; 7 fell from 100 to 90 on the 5th and then rose again.
+    assert got == {("NY", "Troy", dt.date(2024, 2, 26), 2, 0, 0, None, None), ("NY", "Troy", dt.date(2024, 3, 4), 2, 1, 1, 10.0, 0.1)}

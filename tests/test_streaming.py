@@ -6,6 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from homefeed import jobs
+from homefeed.plans import transform
+from homefeed.streaming import load
 
 
 def _rows(df):
@@ -27,3 +29,19 @@ def test_count_stream_equals_batch_counts(spark, data_dir):
     staged = spark.read.parquet(os.path.join(folder, "property_staging.parquet"))
     want = staged.groupBy("run_date", "status").agg(F.count(F.lit(1)).alias("listings"))
     assert _rows(jobs.stream_listing_counts(spark, folder)) == _rows(want)
+
+
+def test_rows_that_arrive_after_their_day_are_loaded_too(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    staged = spark.read.parquet(os.path.join(folder, "property_staging.parquet"))
+    ws = jobs.Workspace(spark)
+    wh = ws.seed(folder)
+    # Three files with rows of all days each, in place of one file per day.
+    mixed = staged.withColumn("part", F.pmod(F.xxhash64("property_id", "list_date", "line"), F.lit(3)))
+    for part in range(3):
+        mixed.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(str(tmp_path / "property_staging.parquet"))
+    got = load.run_landing_stream(spark, str(tmp_path), "property_staging", ws.root, wh)
+    want = jobs.Workspace(spark)
+    assert _rows(got) == _rows(transform.backfill(want.seed(folder), staged, "2024-03-01", "2024-03-31"))
+    for name, rows in want.warehouse.dimensions().items():
+        assert _rows(wh.table(name)) == _rows(rows)
