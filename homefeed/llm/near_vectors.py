@@ -45,34 +45,33 @@ def table_shape(rows: int, similarity: float, recall: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
-def learn_rotations(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sample's mean and `count` rotations side by side, each refined from a random start.
+def learn_rotations(sample: np.ndarray, count: int) -> np.ndarray:
+    """`count` rotations side by side, each refined from a random start.
 
-    Each round takes the signs of the rotated sample as codes, then the rotation that fits them best.
+    Each round takes the signs of the rotated sample as codes, then the rotation that fits them best. Vectors
+    are not centred first: the number of tables follows from angles at the origin, which centring would widen.
     """
-    mean = sample.mean(axis=0) if len(sample) else np.zeros(sample.shape[1])
-    centred = sample - mean
     rng = np.random.default_rng(11)
     rotations = []
     for _ in range(count):
         rotation = np.linalg.qr(rng.standard_normal((sample.shape[1],) * 2))[0]
         for _ in range(ROUNDS if len(sample) else 0):
-            u, _, v = np.linalg.svd(centred.T @ np.where(centred @ rotation >= 0, 1.0, -1.0))
+            u, _, v = np.linalg.svd(sample.T @ np.where(sample @ rotation >= 0, 1.0, -1.0))
             rotation = u @ v
         rotations.append(rotation)
-    return mean, np.concatenate(rotations, axis=1)
+    return np.concatenate(rotations, axis=1)
 
 
-def _coded(mean: np.ndarray, rotations: np.ndarray, bits: int, tables: int):
+def _coded(rotations: np.ndarray, bits: int, tables: int):
     powers = 1 << np.arange(bits)
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [None] * batch.num_rows
             vectors = batch.column(1).to_pylist()
-            fit = [i for i, v in enumerate(vectors) if len(v) == len(mean)]
+            fit = [i for i, v in enumerate(vectors) if len(v) == len(rotations)]
             if fit:
-                on = (np.array([vectors[i] for i in fit]) - mean) @ rotations >= 0
+                on = np.array([vectors[i] for i in fit]) @ rotations >= 0
                 cut = on[:, :tables * bits].reshape(len(fit), tables, bits) @ powers
                 for i, row in zip(fit, cut.tolist()):
                     keys[i] = row
@@ -131,9 +130,9 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY, recall:
     width = width["width"] if width else 1
     bits, tables = table_shape(classes.count(), similarity, recall)
     sample = classes.where(F.size("unit") == width).orderBy(F.xxhash64("class_id")).limit(sample_rows).select("unit").toPandas()
-    mean, rotations = learn_rotations(np.array(sample["unit"].tolist()).reshape(-1, width), math.ceil(bits * tables / width))
+    rotations = learn_rotations(np.array(sample["unit"].tolist()).reshape(-1, width), math.ceil(bits * tables / width))
     codes = checkpointed(classes.select("class_id", "unit").mapInArrow(
-        _coded(mean, rotations, bits, tables), "class_id bigint, keys array<bigint>").where("keys IS NOT NULL"))
+        _coded(rotations, bits, tables), "class_id bigint, keys array<bigint>").where("keys IS NOT NULL"))
     tabled = (classes.select("class_id", "label", "copies").join(codes, "class_id")
               .select("*", F.posexplode("keys").alias("table", "key")))
     met = meet_in_blocks(tabled, ["label", "table", "key"], "class_id", BLOCK_ROWS)

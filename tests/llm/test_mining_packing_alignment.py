@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from homefeed.llm import alignment, bytepair, hard_negatives, packing, token_files
+from homefeed.llm import alignment, bytepair, hard_negatives, near_vectors, packing, token_files
 
 DOCUMENTS = "doc_id long, text string, row int, length int, sequence_id string"
 TEXTS = [None, "", " ", "one two", "one two", "It's a\n\nTEST,  naïve 文字 😀 | x|y ", "a" * 3000, "▁mark", "<|endoftext|> </s>", "trailing  "]
@@ -135,3 +135,14 @@ def test_alignment_equals_a_byte_by_byte_comparison(spark, documents, tmp_path):
     got = alignment.align_tokens(documents, bytepair.rank_file(), model, str(tmp_path / "index")).collect()
     assert sorted((r.doc_id, r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups_sha256) for r in got) == want
     assert alignment.align_tokens(documents.limit(0), bytepair.rank_file(), model, str(tmp_path / "none")).count() == 0
+
+
+def test_vectors_around_one_direction_keep_their_links(spark):
+    rng = np.random.default_rng(8)
+    vectors = 1.0 + rng.normal(0, 0.5, (300, 24))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table).collect()}
+    assert linked.sum() > 20 and sum(found.values()) >= 0.99 * linked.sum()
+    assert all(found[i] <= n for i, n in enumerate(linked.tolist()))
