@@ -17,7 +17,7 @@ from homefeed import specs
 from homefeed.functions import dates, json_paths as jp
 from homefeed.functions.documents import json_document
 from homefeed.operators import approx, comparables, dimensions, facts, feed, history, joins, normalize, publish, reports
-from homefeed.plans import daily, ingest, publish as publish_plan, transform
+from homefeed.plans import daily, ingest, publish as publish_plan, repairs, transform
 from homefeed.session import scratch_root
 from homefeed.sources.feed import read_table, request_grid as grid
 from homefeed.sources.index import DocumentIndex
@@ -584,6 +584,44 @@ def comparable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
         _fact(spark, tables_dir), _t(spark, tables_dir, "dim_location"), _t(spark, tables_dir, "dim_type")))
 
 
+def rental_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A year's rent over the sale price, per city, type and number of beds."""
+    return comparables.rental_yields(
+        _fact(spark, tables_dir), _t(spark, tables_dir, "dim_location"), _t(spark, tables_dir, "dim_type"))
+
+
+# ---- Repairs ------------------------------------------------------------------------------------
+
+def load_missed_listings(spark: SparkSession, tables_dir: str, start: str = "2024-03-01",
+                         end: str = "2024-03-31") -> DataFrame:
+    """After a backfill, load what the feed first returned once its day had been loaded; the added facts."""
+    ws = Workspace(spark)
+    wh = ws.seed(tables_dir)
+    transform.load_range(wh, _staged(spark, tables_dir), start, end)
+    return repairs.load_missed_listings(wh, _t(spark, tables_dir, "feed_archive"), ws.index)
+
+
+def repair_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undo the loads of a copy of the fact table that ran more than once; all facts that stay."""
+    ws = Workspace(spark)
+    return repairs.repair_double_loads(ws.seed(tables_dir, names=[specs.FACT_TABLE]), ws.index)
+
+
+def merge_members(spark: SparkSession, tables_dir: str, start: str = "2024-03-01", end: str = "2024-03-31") -> DataFrame:
+    """After a backfill, merge dimension members that differ only by case or spaces; all facts."""
+    ws = Workspace(spark)
+    wh = ws.seed(tables_dir)
+    transform.load_range(wh, _staged(spark, tables_dir), start, end)
+    return repairs.merge_members(wh, ws.index)
+
+
+def refresh_documents(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """Publish all facts, then bring their documents up to date with the feed; the documents left."""
+    ws = Workspace(spark)
+    ws.index.send_all(publish.fact_documents(_fact(spark, tables_dir)), [specs.FACT_TABLE])
+    return repairs.refresh_documents(ws.index, _t(spark, tables_dir, "feed_archive"), days)
+
+
 # ---- Streams ------------------------------------------------------------------------------------
 
 def stream_response_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

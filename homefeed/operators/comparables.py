@@ -91,3 +91,39 @@ SELECT property_id, state, city, type, list_price, building_sqft, CAST(count(pri
   avg(price) AS comparable_price, list_price / building_sqft / avg(price) AS price_ratio
 FROM ranked WHERE place <= 5 GROUP BY property_id, state, city, type, list_price, building_sqft
 """
+
+
+def rental_yields(facts: DataFrame, locations: DataFrame, types: DataFrame) -> DataFrame:
+    """A year's median rent over the median sale price of homes of the same city, type and number of beds.
+
+    Each distinct offer counts once, so repeated loads change nothing. Offers without one of these values
+    or a price above 0 are left out, as are kinds of homes that are only sold or only let.
+    """
+    home = ["state", "city", "type", "beds"]
+    offers = (
+        facts.where("status IN ('for_sale', 'for_rent') AND list_price > 0 AND NOT isnan(list_price)")
+        .join(locations.select("sk_location", "state", "city"), "sk_location").join(types.select("sk_type", "type"), "sk_type")
+        .select("property_id", *home, "status", "list_price").dropna().distinct()
+    )
+    sale, rent = (F.when(F.col("status") == s, F.col("list_price")) for s in ("for_sale", "for_rent"))
+    return offers.groupBy(*home).agg(
+        F.count(sale).alias("sale_offers"), F.count(rent).alias("rent_offers"),
+        F.median(sale).alias("median_price"), F.median(rent).alias("median_rent"),
+    ).where("sale_offers > 0 AND rent_offers > 0").withColumn("gross_yield", 12 * F.col("median_rent") / F.col("median_price"))
+
+
+# DuckDB statement of the rental yields, used as a test oracle.
+RENTAL_YIELDS_SQL = """
+WITH offers AS (
+  SELECT DISTINCT property_id, state, city, type, beds, status, list_price
+  FROM fact_property_listing JOIN dim_location USING (sk_location) JOIN dim_type USING (sk_type)
+  WHERE status IN ('for_sale', 'for_rent') AND list_price > 0 AND NOT isnan(list_price)
+    AND property_id IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL AND type IS NOT NULL AND beds IS NOT NULL
+), kinds AS (
+  SELECT state, city, type, beds, count(*) FILTER (status = 'for_sale') AS sale_offers,
+    count(*) FILTER (status = 'for_rent') AS rent_offers, median(list_price) FILTER (status = 'for_sale') AS median_price,
+    median(list_price) FILTER (status = 'for_rent') AS median_rent
+  FROM offers GROUP BY ALL
+)
+SELECT *, 12 * median_rent / median_price AS gross_yield FROM kinds WHERE sale_offers > 0 AND rent_offers > 0
+"""

@@ -45,12 +45,24 @@ class DocumentIndex:
             rows = rows.hint("rebalance", "day")
             rows.write.mode("overwrite").partitionBy("day").parquet(self.collection_path(name))
 
+    def replace_days(self, docs: DataFrame, days: DataFrame, collection: str) -> None:
+        """Replace a collection's documents (doc_id, doc, day) of some days in one commit; other days stay.
+
+        `days` has each of those days once. Only a day with rows is replaced, so each also gets a row
+        without a document, which readers skip.
+        """
+        nothing = F.lit(None).cast("string")
+        marks = days.select(nothing.alias("doc_id"), nothing.alias("doc"), "day")
+        rows = docs.select("doc_id", "doc", "day").unionByName(marks).hint("rebalance", "day")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
+            self.collection_path(collection))
+
     def stored(self) -> DataFrame:
         """Every stored document with its collection and day."""
         return (
             self.spark.read.option("basePath", self.root)
             .schema("doc_id string, doc string, collection string, day date")
-            .parquet(self.root)
+            .parquet(self.root).where("doc IS NOT NULL")
         )
 
     def read(self, day: _dt.date | None = None) -> DataFrame:

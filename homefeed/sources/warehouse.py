@@ -137,8 +137,11 @@ class Warehouse:
         for spec in specs.DIMENSIONS:
             seen = F.col("date" if spec.name == "dim_date" else "insert_date")
             old = self.table(spec.name).where((seen < F.lit(dates.as_date(day))) | (F.col(spec.sk_col) <= first_keys[spec.name]))
-            # The rows to keep come from the table that is written, so they are stored first.
-            self.coerced(checkpointed(old), spec.name).write.insertInto(self.name(spec.name), overwrite=True)
+            self.replace_dimension(old, spec)
+
+    def replace_dimension(self, members: DataFrame, spec: specs.DimensionSpec) -> None:
+        """Replace a dimension's members, which may come from the table itself and so are stored first."""
+        self.coerced(checkpointed(members), spec.name).write.insertInto(self.name(spec.name), overwrite=True)
 
     def fact_days(self) -> list[_dt.date]:
         """Days that have a fact partition, read from the catalog rather than the data."""
