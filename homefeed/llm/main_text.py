@@ -29,7 +29,9 @@ from homefeed.sources.feed import read_table
 PATH_SIZE, WORD_SIZE = 64, 16
 INPUT = PATH_SIZE + WORD_SIZE + 5
 HIDDEN = 20
-PAGES, STEPS, BATCH = 3_000, 500, 48
+PAGES, STEPS, BATCH = 4_000, 900, 48
+# Blocks that are read side by side, padding included, unless one page alone has more.
+RUN_BLOCKS = 1 << 14
 # Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that run inside a block of text and don't end it.
@@ -162,8 +164,8 @@ class Labeller:
         }
 
     @staticmethod
-    def _run(x: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-        """States for inputs (position, page, feature), and what the way back needs."""
+    def _run(x: np.ndarray, w: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+        """States for inputs (position, page, feature) and, when learning, what the way back needs."""
         h = c = np.zeros((x.shape[1], HIDDEN), "f4")
         read = x @ w[:INPUT]
         states, kept = np.zeros((*x.shape[:2], HIDDEN), "f4"), []
@@ -175,7 +177,8 @@ class Labeller:
             squashed = np.tanh(c)
             h = o * squashed
             states[t] = h
-            kept.append((i, f, o, g, squashed, *before))
+            if learning:
+                kept.append((i, f, o, g, squashed, *before))
         return states, kept
 
     @staticmethod
@@ -228,8 +231,8 @@ class Labeller:
             for k, i in enumerate(chosen):
                 y[:len(labels[i]), k] = labels[i]
             w, back_x = self.weights, x[turned, column]
-            ahead, kept = self._run(x, w["forward"])
-            back, back_kept = self._run(back_x, w["backward"])
+            ahead, kept = self._run(x, w["forward"], learning=True)
+            back, back_kept = self._run(back_x, w["backward"], learning=True)
             both = np.concatenate([ahead, back[turned, column], np.ones((*filled.shape, 1), "f4")], axis=2)
             error = (1 / (1 + np.exp(-np.clip(both @ w["out"], -30, 30))) - y) * filled / filled.sum()
             slope = error[..., None] * w["out"][:-1]
@@ -260,13 +263,24 @@ def trained_labeller(pages: int = PAGES, seed: int = 1) -> Labeller:
     return labeller
 
 
+def runs_of_pages(order: list[int], sizes: list[int]) -> Iterator[list[int]]:
+    """Cut pages in ascending order of size into runs that stay small when padded to their longest page."""
+    run: list[int] = []
+    for i in order:
+        if run and (len(run) + 1) * sizes[i] > RUN_BLOCKS:
+            yield run
+            run = []
+        run.append(i)
+    if run:
+        yield run
+
+
 def extract(pages: list[str | None], labeller: Labeller) -> list[str]:
     """The main text of each page, its blocks joined by newlines."""
     found = [blocks_of(html) for html in pages]
     texts = [""] * len(pages)
     order = sorted((i for i, blocks in enumerate(found) if blocks), key=lambda i: len(found[i]))
-    for start in range(0, len(order), 128):
-        some = order[start:start + 128]
+    for some in runs_of_pages(order, [len(blocks) for blocks in found]):
         for i, chance in zip(some, labeller.chances([features(found[i]) for i in some])):
             texts[i] = "\n".join(text for (_, text, _), p in zip(found[i], chance) if p >= 0.5)
     return texts

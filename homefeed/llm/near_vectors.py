@@ -9,7 +9,7 @@ where one code has too few bits.
 
 Only vectors with the same label are compared. Vectors that are NULL, zero, or hold a NULL or non-finite
 component, and vectors without a label, link with nothing. Equal vectors form one class and are compared
-once. Vectors of different lengths never link.
+once. Vectors of different lengths never link; each length has rotations and tables of its own.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homefeed.llm.groups import FOUND, deal_tasks, found_batch, groups_of, meet_in_blocks, summarise_links
@@ -33,6 +33,7 @@ SAMPLE_ROWS = 10_000
 ROUNDS = 30
 BUCKET_ROWS = 64
 BLOCK_ROWS = 1_500
+BUCKET = ["label", "width", "table", "key"]
 
 
 def table_shape(rows: int, similarity: float, recall: float) -> tuple[int, int]:
@@ -62,18 +63,20 @@ def learn_rotations(sample: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate(rotations, axis=1)
 
 
-def _coded(rotations: np.ndarray, bits: int, tables: int):
-    powers = 1 << np.arange(bits)
-
+def _coded(rotations: dict[int, np.ndarray], shapes: dict[int, tuple[int, int]]):
+    """Codes of vectors by their length: one key for each table."""
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [None] * batch.num_rows
             vectors = batch.column(1).to_pylist()
-            fit = [i for i, v in enumerate(vectors) if len(v) == len(rotations)]
-            if fit:
-                on = np.array([vectors[i] for i in fit]) @ rotations >= 0
-                cut = on[:, :tables * bits].reshape(len(fit), tables, bits) @ powers
-                for i, row in zip(fit, cut.tolist()):
+            of_width: dict[int, list[int]] = {}
+            for i, v in enumerate(vectors):
+                of_width.setdefault(len(v), []).append(i)
+            for width, own in of_width.items():
+                bits, tables = shapes[width]
+                on = np.array([vectors[i] for i in own]) @ rotations[width] >= 0
+                cut = on[:, :tables * bits].reshape(len(own), tables, bits) @ (1 << np.arange(bits))
+                for i, row in zip(own, cut.tolist()):
                     keys[i] = row
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["class_id", "keys"])
 
@@ -82,7 +85,7 @@ def _coded(rotations: np.ndarray, bits: int, tables: int):
 
 def _reranked(similarity: float):
     def reranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups_of(batches, ["label", "table", "key", "first", "second"]):
+        for group in groups_of(batches, [*BUCKET, "first", "second"]):
             vectors, own = np.array(group["unit"]), np.array(group["own"])
             first, second, table = group["first"][0], group["second"][0], group["table"][0]
             alike = vectors @ vectors.T >= similarity
@@ -106,7 +109,7 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY, recall:
     """Each vector's links and group among vectors of its label.
 
     `embeddings` has vec_id (unique), embedding and label; other columns are ignored. The rotations are
-    learned from at most `sample_rows` vectors. Returns vec_id, n_links (other vectors at the cosine or
+    learned from at most `sample_rows` vectors, or one of each length where that is more. Returns vec_id, n_links (other vectors at the cosine or
     above), component_id (the smallest id that links lead to, itself included) and kept (whether the
     vector is that smallest one).
     """
@@ -126,17 +129,21 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY, recall:
         F.min("vec_id").alias("class_id"), F.count("*").alias("copies")))
     classes = checkpointed(units.withColumnRenamed("vec_id", "class_id").join(alike.select("class_id", "copies"), "class_id"))
 
-    width = classes.groupBy(F.size("unit").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = width["width"] if width else 1
-    bits, tables = table_shape(classes.count(), similarity, recall)
-    sample = classes.where(F.size("unit") == width).orderBy(F.xxhash64("class_id")).limit(sample_rows).select("unit").toPandas()
-    rotations = learn_rotations(np.array(sample["unit"].tolist()).reshape(-1, width), math.ceil(bits * tables / width))
+    sized = classes.withColumn("width", F.size("unit"))
+    shapes = {r["width"]: table_shape(r["count"], similarity, recall) for r in sized.groupBy("width").count().collect()}
+    # A length's share of the sample is small where there are many lengths, so the whole stays bounded.
+    place = F.row_number().over(Window.partitionBy("width").orderBy(F.xxhash64("class_id")))
+    sample = sized.select("width", "unit", place.alias("place")).where(
+        F.col("place") <= max(1, sample_rows // max(1, len(shapes)))).toPandas()
+    rotations = {
+        width: learn_rotations(np.array(units.tolist()), math.ceil(math.prod(shapes[width]) / width))
+        for width, units in sample.groupby("width")["unit"]}
     codes = checkpointed(classes.select("class_id", "unit").mapInArrow(
-        _coded(rotations, bits, tables), "class_id bigint, keys array<bigint>").where("keys IS NOT NULL"))
-    tabled = (classes.select("class_id", "label", "copies").join(codes, "class_id")
+        _coded(rotations, shapes), "class_id bigint, keys array<bigint>"))
+    tabled = (sized.select("class_id", "label", "width", "copies").join(codes, "class_id")
               .select("*", F.posexplode("keys").alias("table", "key")))
-    met = meet_in_blocks(tabled, ["label", "table", "key"], "class_id", BLOCK_ROWS)
-    compared = deal_tasks(met.join(classes.select("class_id", "unit"), "class_id"), ["label", "table", "key"], "class_id")
+    met = meet_in_blocks(tabled, BUCKET, "class_id", BLOCK_ROWS)
+    compared = deal_tasks(met.join(classes.select("class_id", "unit"), "class_id"), BUCKET, "class_id")
     found = checkpointed(compared.mapInArrow(_reranked(similarity), FOUND))
 
     links = found.where("kind = 'links'").groupBy(F.col("a").alias("class_id")).agg(F.sum("b").alias("links"))

@@ -71,6 +71,20 @@ class PageMaker:
         certain = element in ("div", "section", "ul", "ol")
         return f"<{element}{self.attributes(names, certain)}>{html}</{element}>", [0] * len(items)
 
+    def plain(self) -> tuple[str, list[int]]:
+        """An article that nothing encloses but a layout table at times, of as little as one paragraph."""
+        inner = self.pick(("p", "p", "div", "td"))
+        texts = [self.sentences() if self.rng.random() < 0.8 else self.words(1, 6) + "." for _ in range(self.rng.integers(1, 7))]
+        if inner == "td":
+            html = f"<table>{''.join(f'<tr><td>{text}</td></tr>' for text in texts)}</table>"
+        elif self.rng.random() < 0.3:
+            html = f"<table><tr><td>{''.join(f'<{inner}>{text}</{inner}>' for text in texts)}</td></tr></table>"
+        else:
+            html = "".join(f"<{inner}>{text}</{inner}>" for text in texts)
+        if self.rng.random() < 0.4:
+            return f"<h1>{self.words(1, 9)}</h1>{html}", [1] * (len(texts) + 1)
+        return html, [1] * len(texts)
+
     def article(self) -> tuple[str, list[int]]:
         """The article, at times with an advert, a notice or comments inside."""
         element = self.pick(ARTICLE[0])
@@ -101,10 +115,13 @@ class PageMaker:
         return f"<{element}{self.attributes(ARTICLE[1], element in ('div', 'section'))}>{''.join(parts)}</{element}>", labels
 
     def page(self) -> tuple[str, list[int]]:
-        """A whole page: some parts, the article, and more parts."""
+        """A whole page: some parts, the article, and more parts. Some pages are nothing but text."""
+        if self.rng.random() < 0.1:
+            html, labels = self.plain()
+            return (f"<html><body>{html}</body></html>" if self.rng.random() < 0.7 else html), labels
         before = [k for k in ("header", "menu", "notice", "advert", "form", "sidebar") if self.rng.random() < 0.45]
         after = [k for k in ("comments", "sidebar", "advert", "form", "notice", "menu", "footer") if self.rng.random() < 0.45]
-        made = [self.part(k) for k in before] + [self.article()] + [self.part(k) for k in after]
+        made = [self.part(k) for k in before] + [self.plain() if self.rng.random() < 0.05 else self.article()] + [self.part(k) for k in after]
         body = "".join(html for html, _ in made)
         if self.rng.random() < 0.3:
             body = f'<div class="{self.pick(("wrapper", "page", "container", "layout"))}">{body}</div>'

@@ -150,6 +150,26 @@ def test_near_vectors_match_brute_force(spark):
     assert sum(got.values()) >= 0.95 * sum(want.values())
 
 
+def test_near_vectors_of_several_lengths_around_one_direction(spark):
+    rng, rows = np.random.default_rng(8), []
+    for width, count, spread in ((24, 500, 0.35), (10, 300, 0.3)):
+        centre = np.ones(width)
+        rows += [(len(rows) + i, (centre + spread * rng.standard_normal(width)).tolist()) for i in range(count)]
+    rows += [(len(rows), [3.0]), (len(rows) + 1, [2.0])]
+    want = Counter()
+    for width in (24, 10, 1):
+        ids = [i for i, v in rows if len(v) == width]
+        unit = np.array([v for _, v in rows if len(v) == width])
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        want.update(dict(zip(ids, ((unit @ unit.T >= 0.93).sum(axis=1) - 1).tolist())))
+    table = spark.createDataFrame([(*r, 0, 0) for r in rows], "vec_id long, embedding array<double>, label int, width int")
+    got = {r.vec_id: r for r in near_vectors.near_vectors(table).collect()}
+    assert len(got) == len(rows) and all(r.n_links <= want[i] for i, r in got.items())
+    assert sum(r.n_links for r in got.values()) >= 0.985 * sum(want.values())
+    assert all(r.component_id <= i and r.kept == (r.component_id == i) for i, r in got.items())
+    assert all(len(rows[r.component_id][1]) == len(rows[i][1]) for i, r in got.items())
+
+
 @pytest.mark.parametrize("shard_rows", [40, 20_000])
 def test_top_inner_products_are_exact(spark, shard_rows):
     rows, table = _vectors(spark)
@@ -254,6 +274,22 @@ def test_main_text_of_pages_it_has_not_seen():
     assert main_text.extract([None, "", page], labeller) == ["", "", "A & B\nOne two three.\nFour."]
 
 
+def test_pages_of_nothing_but_text():
+    pages = ["<p>One.</p>", "One two", "<p>One two.</p><p>Three four.</p>",
+             "<table><tr><td>One two three.</td></tr><tr><td>Four five.</td></tr></table>"]
+    assert main_text.extract(pages, main_text.trained_labeller()) == [
+        "One.", "One two", "One two.\nThree four.", "One two three.\nFour five."]
+
+
+def test_a_page_of_100_000_blocks_among_short_ones():
+    short, count = "<article><p>Some words here.</p></article>", 100_000
+    pages = [short] * 127 + [f"<article>{'<p>Some words here.</p>' * count}</article>"]
+    texts = main_text.extract(pages, main_text.trained_labeller())
+    assert texts == ["Some words here."] * 127 + ["\n".join(["Some words here."] * count)]
+    runs = list(main_text.runs_of_pages(list(range(128)), [1] * 127 + [count]))
+    assert runs == [list(range(127)), [127]]
+
+
 def test_every_word_of_a_block_counts():
     text = " ".join(prose(6, 100))
     read = main_text.features([(("div",), text + end, 0) for end in (" lorem", " ipsum")])
