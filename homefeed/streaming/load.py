@@ -63,7 +63,8 @@ def run_landing_stream(spark: SparkSession, folder: str, name: str, root: str, w
     source = table_stream(spark, folder, name, specs.STAGING_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/incoming/batch_id={batch_id}")
+        # By day, so that a load reads only the days it needs of all that arrived so far.
+        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/incoming/batch_id={batch_id}")
         load_complete_days(spark, wh, root, final=False)
 
     query = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homefeed import jobs
 from homefeed.plans import transform
+from homefeed.session import list_dirs
 from homefeed.streaming import load
 
 
@@ -45,3 +46,17 @@ def test_rows_that_arrive_after_their_day_are_loaded_too(spark, data_dir, tmp_pa
     assert _rows(got) == _rows(transform.backfill(want.seed(folder), staged, "2024-03-01", "2024-03-31"))
     for name, rows in want.warehouse.dimensions().items():
         assert _rows(wh.table(name)) == _rows(rows)
+
+
+def test_each_run_of_a_stream_loads_all_files_that_arrived_since_the_last(spark, data_dir, tmp_path):
+    folder, table = os.path.join(data_dir, "sf0.001"), str(tmp_path / "property_staging.parquet")
+    staged = spark.read.parquet(os.path.join(folder, "property_staging.parquet"))
+    ws = jobs.Workspace(spark)
+    wh = ws.seed(folder)
+    # Every file has rows of all days, so the second run goes back to days that the first one loaded.
+    mixed = staged.withColumn("part", F.pmod(F.xxhash64("property_id", "list_date", "line"), F.lit(2)))
+    for part in range(2):
+        mixed.where(F.col("part") == part).drop("part").repartition(3).write.mode("append").parquet(table)
+        got = load.run_landing_stream(spark, str(tmp_path), "property_staging", ws.root, wh)
+        assert len(list_dirs(spark, f"{ws.root}/incoming")) == part + 1
+    assert _rows(got) == _rows(transform.backfill(jobs.Workspace(spark).seed(folder), staged, "2024-03-01", "2024-03-31"))
