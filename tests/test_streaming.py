@@ -1,14 +1,15 @@
 """Streaming jobs drain to the same results as their batch counterparts."""
 
+import datetime as dt
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from homefeed import jobs
+from homefeed import jobs, specs
 from homefeed.plans import transform
 from homefeed.session import list_dirs
-from homefeed.streaming import load
+from homefeed.streaming import counts, load
 
 
 def _rows(df):
@@ -60,3 +61,14 @@ def test_each_run_of_a_stream_loads_all_files_that_arrived_since_the_last(spark,
         got = load.run_landing_stream(spark, str(tmp_path), "property_staging", ws.root, wh)
         assert len(list_dirs(spark, f"{ws.root}/incoming")) == part + 1
     assert _rows(got) == _rows(transform.backfill(jobs.Workspace(spark).seed(folder), staged, "2024-03-01", "2024-03-31"))
+
+
+def test_counts_take_one_micro_batch_for_all_files_that_wait(spark, tmp_path):
+    day, table = dt.date(2024, 3, 1), str(tmp_path / "property_staging.parquet")
+    rows = [{"run_date": day, "status": s} for s in ("sold", "sold", None, "for_sale")]
+    spark.createDataFrame([tuple(r.get(f.name) for f in specs.STAGING_SCHEMA.fields) for r in rows],
+                          specs.STAGING_SCHEMA).repartition(4).write.option("maxRecordsPerFile", 1).parquet(table)
+    got = counts.run_count_stream(spark, str(tmp_path), "property_staging", str(tmp_path / "out"))
+    assert _rows(got) == {(day, "sold", 2): 1, (day, None, 1): 1, (day, "for_sale", 1): 1}
+    batches = os.listdir(tmp_path / "out" / "_checkpoints" / "listing_counts" / "commits")
+    assert [b for b in batches if b.isdigit()] == ["0"]
