@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.operators import feed
-from homefeed.session import checkpointed
+from homefeed.session import stored
 from homefeed.sources.feed import table_stream
 from homefeed.sources.landing import Landing
 
@@ -16,7 +16,7 @@ def refresh_landing(archive: DataFrame, landing: Landing, run_dates: list) -> No
     Working from the whole archive of a run date, not just the new responses, is what lets a
     late response or a later fetch change the day's result correctly.
     """
-    rows = checkpointed(feed.ingest(archive, run_dates=run_dates))
+    rows = stored(feed.ingest(archive, run_dates=run_dates))
     landing.write_days(rows)
     written = {r[0] for r in rows.select("run_date").distinct().collect()}
     for d in run_dates:

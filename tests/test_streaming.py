@@ -21,6 +21,13 @@ def test_response_stream_equals_rebuild(spark, data_dir):
     assert _rows(jobs.stream_response_ingest(spark, folder)) == _rows(jobs.rebuild_landing(spark, folder))
 
 
+def test_response_stream_keeps_no_checkpoint_of_landed_rows(spark, data_dir):
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    before = list_dirs(spark, checkpoints)
+    assert not jobs.stream_response_ingest(spark, os.path.join(data_dir, "sf0.001")).isEmpty()
+    assert not [d for d in set(list_dirs(spark, checkpoints)).difference(before) if d.startswith("rdd-")]
+
+
 def test_landing_stream_equals_backfill(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     assert _rows(jobs.stream_landing_load(spark, folder)) == _rows(jobs.backfill(spark, folder))
