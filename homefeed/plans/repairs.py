@@ -1,7 +1,7 @@
 """Put a loaded warehouse and its document index right, in place.
 
 Every repair writes only the days it changes, can be repeated after a failure, and changes nothing when
-there is nothing left to repair. Rows that replace a table's own are stored before they are written.
+there is nothing left to repair. No row of a table is removed before those that replace it are written.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from homefeed import specs
 from homefeed.operators import facts, normalize, repairs
 from homefeed.plans import transform
 from homefeed.plans.publish import republish_days, warehouse_tables
-from homefeed.session import checkpointed
+from homefeed.session import checkpointed, stored
 from homefeed.sources.index import DocumentIndex
 from homefeed.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ NAMED_DIMENSIONS = (specs.DIM_BROKER, specs.DIM_TYPE, specs.DIM_LOCATION)
 
 
 def _days(rows: DataFrame, column: str = "insert_date") -> DataFrame:
-    return checkpointed(rows.select(F.col(column).alias("day")).distinct())
+    return stored(rows.select(F.col(column).alias("day")).distinct())
 
 
 def load_missed_listings(wh: Warehouse, responses: DataFrame, index: DocumentIndex) -> DataFrame:
@@ -54,15 +54,14 @@ def merge_members(wh: Warehouse, index: DocumentIndex) -> DataFrame:
     recorded with the one that replaces it in `_merged_keys` beside the tables; a repeated run may record
     a key again.
     """
-    merged = {spec: checkpointed(repairs.alike_members(wh.table(spec.name), spec)) for spec in NAMED_DIMENSIONS}
+    merged = {spec: stored(repairs.alike_members(wh.table(spec.name), spec)) for spec in NAMED_DIMENSIONS}
     for spec, keys in merged.items():
         keys.select(F.lit(spec.name).alias("dimension"), "removed_key", "kept_key").write.mode("append").parquet(
             f"{wh.root}/_merged_keys")
 
     repointed = repairs.repointed_facts(wh.table(specs.FACT_TABLE), {spec.sk_col: keys for spec, keys in merged.items()})
     days = _days(repointed.where("_moved"))
-    wh.replace_fact_days(checkpointed(
-        repointed.join(days.withColumnRenamed("day", "insert_date"), "insert_date", "left_semi")))
+    wh.rewrite_fact_days(repointed.join(days.withColumnRenamed("day", "insert_date"), "insert_date", "left_semi"))
     republish_days(warehouse_tables(wh), index, days, [specs.FACT_TABLE])
 
     for spec, keys in merged.items():

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from homefeed import jobs, specs
 from homefeed.operators import comparables, publish, repairs
 from homefeed.plans import repairs as plans
+from homefeed.session import list_dirs
 
 DAY = dt.date(2024, 3, 1)
 
@@ -82,6 +83,15 @@ def test_alike_members_merge_into_the_oldest(spark):
     assert sorted(map(tuple, recorded)) == [("dim_broker", 3, 1), ("dim_broker", 4, 1)]
 
 
+def test_merging_members_shuffles_and_copies_no_facts_on_the_side(spark):
+    brokers = [{"sk_broker": k, "broker": b, "insert_date": DAY} for k, b in enumerate(["Ann", "ann"], 1)]
+    ws, wh = warehouse(spark, [fact(i, sk_broker=1 + i % 2) for i in range(50)], dim_broker=brokers)
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    before = list_dirs(spark, checkpoints)
+    assert {r.sk_broker for r in plans.merge_members(wh, ws.index).collect()} == {1}
+    assert not [d for d in set(list_dirs(spark, checkpoints)).difference(before) if d.startswith("rdd-")]
+
+
 def test_missed_listings_are_loaded_once_on_their_own_day(spark):
     ws, wh = warehouse(spark, [fact(1), fact(9, dt.date(2024, 3, 4))])
     responses = replies(
