@@ -30,40 +30,74 @@ _FLOOR = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 
 
+def _pairs(*pairs: tuple[int, int]) -> np.ndarray:
+    """Pairs of 32-bit numbers, the first in the low half of a 64-bit one."""
+    return np.array([first + (second << 32) for first, second in pairs], "i8")
+
+
+# By outcome (0: order-2 hit, 1: order-1 hit, 2: neither): where both estimates move to, and which of them move.
+_TARGETS = _pairs((1 << 15, 0), (0, 1 << 15), (0, 0))
+_MOVED = _pairs(((1 << 32) - 1, 0), (-1, 0), (-1, 0))
+# The next trust by outcome and trust, and the next three outcomes by the last three and the new one.
+_TRUSTS = np.array([[min(trust + 1, 7) if hit else trust >> 1 for trust in range(8)] for hit in (True, False, False)], "i4")
+_RUNS = np.arange(81) % 27
+
+
 class _Contexts:
-    """The adaptive state of every block of a segment, moved one position at a time."""
+    """The adaptive state of every block of a segment, moved one position at a time.
+
+    Guesses are places among the segment's distinct ids. What is looked up together is kept in one number, as
+    scattered reads and writes take most of the time: an order-2 context's guess with its trust (the low
+    3 bits), and both estimates (32 bits each).
+    """
 
     def __init__(self, blocks: int):
         self.block = np.arange(blocks)
-        self.last, self.older = np.zeros(blocks, "i8"), np.zeros(blocks, "i8")
-        self.guess1, self.guess2 = np.full(blocks * ORDER1, -1, "i4"), np.full(blocks * ORDER2, -1, "i4")
-        self.trust = np.zeros(blocks * ORDER2, "i4")
+        self.block1, self.block2 = self.block * ORDER1, self.block * ORDER2
+        self.last, self.older = np.zeros(blocks, "i4"), np.zeros(blocks, "i4")
+        self.guess1, self.guess2 = np.full(blocks * ORDER1, -1, "i4"), np.full(blocks * ORDER2, -1 << 3, "i4")
         self.recent = np.zeros(blocks, "i8")
-        # Two estimates of the chances of an order-2 and an order-1 hit, out of 2^15 each.
-        self.by_run = np.full((2, blocks * 27), 1 << 12, "i4")
-        self.by_trust = np.full((2, blocks * 8), 1 << 12, "i4")
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Both predicted ids, and the shares of HIT_BITS that their being right is given."""
-        self.at1 = self.block * ORDER1 + self.last % ORDER1
-        self.at2 = self.block * ORDER2 + (self.last * 40503 + self.older * 9973 >> 4) % ORDER2
-        self.run = self.block * 27 + self.recent
-        self.level = self.block * 8 + self.trust[self.at2]
-        two, one = (self.by_run[:, self.run] + self.by_trust[:, self.level]).astype("i8")
-        share2 = np.clip(two, 64, 60000)
-        share1 = np.clip((1 << HIT_BITS) - share2, 0, None) * np.clip(one, 64, 60000) >> HIT_BITS
-        return self.guess2[self.at2], self.guess1[self.at1], share2, np.maximum(share1, 1)
-
-    def update(self, ids: np.ndarray, outcome: np.ndarray) -> None:
+        # Estimates of the chances of an order-2 and an order-1 hit, out of 2^15 each: 27 by run, then 8 by trust.
+        self.estimates = np.full(blocks * 35, _pairs((1 << 12, 1 << 12))[0])
+        self.by_run, self.by_trust = self.block * 35, self.block * 35 + 27
+        self.at = np.zeros((2, blocks), "i8")
+        self.bounds = np.zeros((4, blocks), "u4")
+        self.bounds[3] = 1 << HIT_BITS
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Both predicted places. Sets `bounds`, which cut 2^HIT_BITS into the shares of the three outcomes."""
+        self.at1 = self.block1 + (self.last & ORDER1 - 1)
+        # Only low bits count, so these products may overflow.
+        self.at2 = self.block2 + (self.last * 40503 + self.older * 9973 >> 4 & ORDER2 - 1)
+        guess2 = self.guess2.take(self.at2)
+        self.trust = guess2 & 7
+        np.add(self.by_run, self.recent, out=self.at[0])
+        np.add(self.by_trust, self.trust, out=self.at[1])
+        self.found = self.estimates.take(self.at)
+        chances = np.minimum(np.maximum((self.found[0] + self.found[1]).view("u4"), 64), 60000)
+        share2 = chances[::2]
+        share1 = ((1 << HIT_BITS) - share2) * chances[1::2] >> HIT_BITS
+        self.bounds[1] = share2
+        np.add(share2, np.maximum(share1, 1), out=self.bounds[2])
+        return guess2 >> 3, self.guess1.take(self.at1)
+
+    def part(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of each block's outcome begins, and the share."""
+        at = outcome * len(self.block) + self.block
+        begin = self.bounds.take(at)
+        return begin, self.bounds.take(at + len(self.block)) - begin
+
+    def update(self, ids: np.ndarray, places: np.ndarray, outcome: np.ndarray) -> None:
         """Learn the ids that came; outcome is 0 for an order-2 hit, 1 for an order-1 hit, else 2."""
-        hit2, hit1 = outcome == 0, outcome == 1
-        for table, at in ((self.by_run, self.run), (self.by_trust, self.level)):
-            table[0, at] += ((hit2.astype("i4") << 15) - table[0, at]) >> 4
-            table[1, at] += np.where(hit2, 0, ((hit1.astype("i4") << 15) - table[1, at]) >> 4)
-        self.trust[self.at2] = np.where(hit2, np.minimum(self.trust[self.at2] + 1, 7), self.trust[self.at2] >> 1)
-        self.guess2[self.at2] = ids
-        self.guess1[self.at1] = ids
-        self.recent = (self.recent * 3 + outcome) % 27
+        found = self.found.view("i4")
+        moved = _TARGETS.take(outcome).view("i4") - found
+        moved >>= 4
+        moved &= _MOVED.take(outcome).view("i4")
+        moved += found
+        self.estimates[self.at] = moved.view("i8")
+        self.guess2[self.at2] = (places << 3) + _TRUSTS.take(outcome * 8 + self.trust)
+        self.guess1[self.at1] = places
+        self.recent = _RUNS.take(self.recent * 3 + outcome)
         self.older, self.last = self.last, ids
 
 
@@ -82,48 +116,49 @@ def _encode_segment(ids: np.ndarray) -> bytes:
     blocks = -(-len(ids) // BLOCK_IDS)
     length = min(BLOCK_IDS, len(ids))
     distinct, shares = _shares(ids)
-    begins = np.cumsum(shares) - shares
-    rows = np.concatenate([ids, np.full(blocks * length - len(ids), ids[-1])]).reshape(blocks, length)
-    places = np.searchsorted(distinct, rows)
+    rows = np.concatenate([ids, np.full(blocks * length - len(ids), ids[-1])]).reshape(blocks, length).astype("<u4")
+    steps = np.ascontiguousarray(rows.T)
+    if distinct[-1] < SEGMENT_IDS:
+        place_of = np.zeros(int(distinct[-1]) + 1, "i4")
+        place_of[distinct] = np.arange(len(distinct))
+        places = place_of.take(steps)
+    else:
+        places = np.searchsorted(distinct, steps).astype("i4")
     contexts = _Contexts(blocks)
     hits = np.zeros((length, 2, blocks), "u4")
-    missed = np.zeros((length, blocks), bool)
     for t in range(length):
-        now = rows[:, t].astype("i8")
-        guess2, guess1, share2, share1 = contexts.predict()
-        outcome = np.where(guess2 == now, 0, np.where(guess1 == now, 1, 2))
-        hits[t, 0] = np.choose(outcome, (0, share2, share2 + share1))
-        hits[t, 1] = np.choose(outcome, (share2, share1, (1 << HIT_BITS) - share2 - share1))
-        missed[t] = outcome == 2
-        contexts.update(now, outcome)
+        now = places[t].copy()
+        guess2, guess1 = contexts.predict()
+        wrong2 = guess2 != now
+        missed = wrong2 & (guess1 != now)
+        outcome = np.add(wrong2, missed, dtype="i8")
+        hits[t] = contexts.part(outcome)
+        contexts.update(steps[t].view("i4"), now, outcome)
+        # An id that was predicted gets the whole range as its order-0 share, which codes nothing.
+        places[t, ~missed] = len(distinct)
+    begins, widths = np.append(np.cumsum(shares) - shares, 0).astype("u8"), np.append(shares, 1 << SHARE_BITS).astype("u8")
     state = np.full(blocks, _FLOOR, "u8")
-    words, used = np.zeros((blocks, 2 * length + 2), "u4"), np.zeros(blocks, "i8")
-
-    def put(at: np.ndarray, begin: np.ndarray, share: np.ndarray, bits: int) -> None:
-        begin, share = begin.astype("u8"), share.astype("u8")
-        now = state[at]
-        full = now >= share << np.uint64(63 - bits)
-        over = at[full]
-        words[over, used[over]] = now[full] & np.uint64(0xFFFFFFFF)
-        used[over] += 1
-        now = np.where(full, now >> _WORD, now)
-        quotient = now // share
-        state[at] = (quotient << np.uint64(bits)) + now - quotient * share + begin
-
-    every = np.arange(blocks)
+    # Each block's words in the order in which they are read: its last state, then two places for each id.
+    words, written = np.zeros((length + 1, 2, blocks), "u4"), np.ones((length + 1, 2, blocks), bool)
+
+    def put(at: tuple[int, int], begin: np.ndarray, share: np.ndarray, bits: int) -> None:
+        nonlocal state
+        full = np.greater_equal(state, share << np.uint64(63 - bits), out=written[at])
+        words[at] = state & np.uint64(0xFFFFFFFF)
+        state = state >> full * _WORD
+        state = state + state // share * (np.uint64(1 << bits) - share) + begin
+
     for t in range(length - 1, -1, -1):
-        at = np.flatnonzero(missed[t])
-        if len(at):
-            put(at, begins[places[at, t]], shares[places[at, t]], SHARE_BITS)
-        put(every, hits[t, 0], hits[t, 1], HIT_BITS)
-    words[every, used], words[every, used + 1] = state & np.uint64(0xFFFFFFFF), state >> _WORD
-    used += 2
-    sums = [zlib.crc32(row.tobytes()) for row in rows.astype("<u4")]
+        put((t + 1, 1), begins.take(places[t]), widths.take(places[t]), SHARE_BITS)
+        put((t + 1, 0), *hits[t].astype("u8"), HIT_BITS)
+    words[0] = state >> _WORD, state & np.uint64(0xFFFFFFFF)
+    written = written.reshape(-1, blocks)
+    sums = [zlib.crc32(row) for row in rows]
     model = zlib.compress(np.concatenate([np.diff(distinct, prepend=0), shares]).astype("<u4").tobytes())
-    body = b"".join(words[b, :used[b]][::-1].astype("<u4").tobytes() for b in range(blocks))
     return b"".join([
         MAGIC, struct.pack("<QII", len(ids), len(model), len(distinct)), model,
-        np.array([used, sums], "<u4").tobytes(), body])
+        np.array([written.sum(axis=0), sums], "<u4").tobytes(),
+        words.reshape(-1, blocks).T[written.T].astype("<u4").tobytes()])
 
 
 def _decode_segment(data: memoryview) -> tuple[np.ndarray, int]:
@@ -132,8 +167,9 @@ def _decode_segment(data: memoryview) -> tuple[np.ndarray, int]:
     n, model_size, kinds = struct.unpack("<QII", data[4:20])
     at = 20 + model_size
     steps, shares = np.frombuffer(zlib.decompress(data[20:at]), "<u4").reshape(2, kinds).astype("i8")
-    distinct, begins = np.cumsum(steps), np.cumsum(shares) - shares
-    kind_at = np.repeat(np.arange(kinds), shares)
+    distinct, begins = np.cumsum(steps).astype("i4"), np.cumsum(shares) - shares
+    kind_at = np.repeat(np.arange(kinds, dtype="i4"), shares)
+    begins, shares = begins.astype("u8"), shares.astype("u8")
     blocks, length = -(-n // BLOCK_IDS), min(BLOCK_IDS, n)
     used, sums = np.frombuffer(data[at:at + 8 * blocks], "<u4").reshape(2, blocks).astype("i8")
     at += 8 * blocks
@@ -142,35 +178,35 @@ def _decode_segment(data: memoryview) -> tuple[np.ndarray, int]:
     place = np.cumsum(used) - used
     state = words[place] << _WORD | words[place + 1]
     place += 2
-    contexts, rows = _Contexts(blocks), np.zeros((blocks, length), "i8")
+    contexts, steps = _Contexts(blocks), np.zeros((length, blocks), "<u4")
 
-    def take(which: np.ndarray | slice, begin: np.ndarray, share: np.ndarray, bits: int) -> None:
-        now = state[which]
-        slot = now & np.uint64((1 << bits) - 1)
-        now = share.astype("u8") * (now >> np.uint64(bits)) + slot - begin.astype("u8")
+    def take(now: np.ndarray, where: np.ndarray, slot: np.ndarray, begin: np.ndarray, share: np.ndarray, bits: int):
+        """The next states, and the places of their next words."""
+        now = share * (now >> np.uint64(bits)) + (slot - begin)
         low = now < _FLOOR
-        where = place[which]
-        state[which] = np.where(low, now << _WORD | words[np.minimum(where, len(words) - 1)], now)
-        place[which] = where + low
+        return np.where(low, now << _WORD | words.take(where, mode="clip"), now), where + low
 
     for t in range(length):
-        guess2, guess1, share2, share1 = contexts.predict()
-        slot = (state & np.uint64((1 << HIT_BITS) - 1)).astype("i8")
-        outcome = (slot >= share2).astype("i8") + (slot >= share2 + share1)
-        take(slice(None), np.choose(outcome, (0, share2, share2 + share1)),
-             np.choose(outcome, (share2, share1, (1 << HIT_BITS) - share2 - share1)), HIT_BITS)
-        now = np.where(outcome == 0, guess2, guess1).astype("i8")
+        guess2, guess1 = contexts.predict()
+        slot = state & np.uint64((1 << HIT_BITS) - 1)
+        outcome = np.add(*(slot.astype("u4") >= contexts.bounds[1:3]), dtype="i8")
+        begin, share = contexts.part(outcome)
+        state, place = take(state, place, slot, begin, share, HIT_BITS)
+        now = np.where(outcome == 0, guess2, guess1)
         missed = np.flatnonzero(outcome == 2)
         if len(missed):
-            kind = kind_at[(state[missed] & np.uint64((1 << SHARE_BITS) - 1)).astype("i8")]
-            take(missed, begins[kind], shares[kind], SHARE_BITS)
-            now[missed] = distinct[kind]
-        rows[:, t] = now
-        contexts.update(now, outcome)
-    for b, row in enumerate(rows.astype("<u4")):
-        if zlib.crc32(row.tobytes()) != sums[b]:
+            own = state.take(missed)
+            slot = own & np.uint64((1 << SHARE_BITS) - 1)
+            now[missed] = kind = kind_at.take(slot.view("i8"))
+            state[missed], place[missed] = take(
+                own, place.take(missed), slot, begins.take(kind), shares.take(kind), SHARE_BITS)
+        steps[t] = ids = distinct.take(now)
+        contexts.update(ids, now, outcome)
+    rows = np.ascontiguousarray(steps.T)
+    for b, row in enumerate(rows):
+        if zlib.crc32(row) != sums[b]:
             raise ValueError(f"block {b} of a segment is damaged")
-    return rows.reshape(-1)[:n].astype("<u4"), end
+    return rows.reshape(-1)[:n], end
 
 
 def encode_ids(ids: np.ndarray) -> bytes:

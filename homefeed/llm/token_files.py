@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import compress
 from string import punctuation
 from unicodedata import is_normalized
 
@@ -33,7 +34,10 @@ END_ID = 2
 SHARD_IDS = 1 << 22
 KNOWN_PIECES = 400_000
 RUN_CHARS = 1 << 21
-WORD_END = "\x01"
+WORD_END, TEXT_END = "\x01", "\x02"
+LETTER, DIGIT, MARK = 1, 2, 3
+BYTE_KINDS = np.array([
+    0 if b <= 32 else LETTER if b > 127 or chr(b).isalpha() else DIGIT if chr(b).isdigit() else MARK for b in range(256)], "u1")
 SHARDS = "task int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, coded binary"
 DOCUMENTS = "task int, shard int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
 
@@ -62,16 +66,48 @@ class WordMerges:
         order = [*(bytes([b]) for b in range(256)), *ends, *(spelled("".join(pair)) for pair in model["merges"])]
         ids = {spelled(token): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
         self.ids = np.array([ids[token] for token in order], "<u4")
+        self.closes = np.array([token.endswith(WORD_END.encode()) for token in order])
         self.merge = tiktoken.Encoding(
-            "words", pat_str=r"\S+", mergeable_ranks={token: i for i, token in enumerate(order)}, special_tokens={}).encode_ordinary
+            "words", pat_str=rf"[^\s{WORD_END}]+{WORD_END}", mergeable_ranks={token: i for i, token in enumerate(order)}, special_tokens={}).encode_ordinary
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of normalised words, four bytes each."""
-        return [self.ids[self.merge(word + WORD_END)].tobytes() for word in words]
+        merged = np.array(self.merge("".join([word + WORD_END for word in words])), "i8")
+        ids, ends = self.ids[merged].tobytes(), (4 * np.flatnonzero(self.closes[merged]) + 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of normalised texts of letters, ASCII and white space, four bytes each."""
+        marked = close_words(np.frombuffer((TEXT_END.join(texts) + 3 * TEXT_END).encode(), "u1"))
+        return [self.ids[np.array(self.merge(text), "i8")].tobytes()
+                for text in marked.tobytes().decode().split(TEXT_END)[:len(texts)]]
+
+
+def close_words(data: np.ndarray) -> np.ndarray:
+    """The bytes of texts with a closing byte after each run of letters, digit, run of marks and contraction."""
+    kind = BYTE_KINDS[data]
+    ends = (kind > 0) & ((kind == DIGIT) | (kind != np.append(kind[1:], 0)))
+    # An apostrophe after other marks belongs to them.
+    quote = np.flatnonzero(data == ord("'"))
+    quote = quote[(quote == 0) | (kind[quote - 1] != MARK)]
+    first, second = data[quote + 1], data[quote + 2]
+    short = np.isin(first, list(b"stmd"))
+    long = np.isin(first.astype("i4") * 256 + second, [a * 256 + b for a, b in (b"re", b"ve", b"ll")])
+    ends[quote[short | long]] = False
+    ends[quote[short] + 1] = True
+    ends[quote[long] + 2] = True
+    return np.insert(data, np.flatnonzero(ends) + 1, ord(WORD_END))
+
+
+def is_regular(char: str) -> bool:
+    """Whether a character is a letter whose lower case is one too, wherever it stands, or ASCII other than controls."""
+    if char.isascii():
+        return char.isprintable() or char in "\t\n\v\f\r"
+    return char.isalpha() and char.lower().isalpha() and char != "Σ"
 
 
 class PieceTokenizer:
-    """Tokenizes texts by their pieces between spaces, whose ids it remembers.
+    """Tokenizes regular texts whole, and others by their pieces between spaces, whose ids it remembers.
 
     For byte-level tokenizers that compose characters, lower the case, drop white space, split letters from
     all else, and mark the ends of words.
@@ -84,28 +120,33 @@ class PieceTokenizer:
 
     def _learn(self, pieces: list[str]) -> None:
         """Find the ids of new pieces from those of their words and closing marks."""
-        parts, plain, others = [], set(), set()
-        for piece in pieces:
-            word = piece.rstrip(punctuation)
-            # A capital sigma's lower case depends on its place, so the tokenizer itself decides it.
-            if word.isalpha() and (word.isascii() or ("Σ" not in word and is_normalized("NFC", word))):
-                marks, word = piece[len(word):], word.lower()
-                (plain if word.isalpha() else others).add(word)
-                if piece != word:
-                    others.add(marks)
-                    parts.append((piece, word, marks))
-            else:
-                others.add(piece)
-        for words, encode in ((plain, self.merges.encode), (others, self._encode)):
-            new = list(words.difference(self.known))
+        words = [piece.rstrip(punctuation) for piece in pieces]
+        # A capital sigma's lower case depends on its place, so the tokenizer itself decides it.
+        simple = [word.isalpha() and (word.isascii() or ("Σ" not in word and is_normalized("NFC", word))) for word in words]
+        others = {piece for piece, is_simple in zip(pieces, simple) if not is_simple}
+        pieces, words = list(compress(pieces, simple)), list(compress(words, simple))
+        marks = [piece[len(word):] for piece, word in zip(pieces, words)]
+        words = [word.lower() for word in words]
+        plain = {word for word in words if word.isalpha()}
+        others.update(marks, set(words) - plain)
+        for parts, encode in ((plain, self.merges.encode), (others, self._encode)):
+            new = list(parts.difference(self.known))
             self.known.update(zip(new, encode(new)))
-        self.known.update((piece, self.known[word] + self.known[marks]) for piece, word, marks in parts)
+        self.known.update((piece, self.known[word] + self.known[mark]) for piece, word, mark in zip(pieces, words, marks))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, four bytes each."""
+        # "<|" may open one of the tokenizer's special tokens.
+        odd = {char for char in set().union(*texts) if not is_regular(char)}
+        regular = [odd.isdisjoint(text) and "<|" not in text and is_normalized("NFC", text) for text in texts]
+        whole = iter(self.merges.encode_texts([text.lower() for text in compress(texts, regular)]))
+        cut = iter(self._encode_pieces([text for text, is_whole in zip(texts, regular) if not is_whole]))
+        return [next(whole if is_whole else cut) for is_whole in regular]
+
+    def _encode_pieces(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_PIECES:
             self.known = {"": b""}
         cut = [t.replace("\n", " ").split(" ") for t in texts]

@@ -79,6 +79,20 @@ def test_damaged_ids_are_noticed():
         idcoder.decode_ids(bytes(coded))
 
 
+def test_regular_texts_are_tokenized_whole():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    # Made up for the test: contractions, marks and digits next to each other, and texts that aren't regular.
+    regular = ["It's 'tis ''s 5's we'VE x'r rex'", "a1b22c,,d don''t!", "Été\tà\nla_carte", "", "'"]
+    others = ["ΑΣ ΣΑ", "e\u0301t", "a\x01b\x02c", "<|endoftext|> x", "²3½", "a\u3000b"]
+    want = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_str(definition).encode_batch(
+        regular + others, add_special_tokens=False)]
+    tokenizer = token_files.PieceTokenizer(definition)
+    assert tokenizer.encode_all(regular) == want[:len(regular)]
+    assert tokenizer.known == {"": b""}
+    assert tokenizer.encode_all(others + regular) == want[len(regular):] + want[:len(regular)]
+
+
 def test_token_files_hold_every_document_in_order(spark, documents, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
