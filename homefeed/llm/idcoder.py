@@ -60,7 +60,8 @@ class _Contexts:
         # Estimates of the chances of an order-2 and an order-1 hit, out of 2^15 each: 27 by run, then 8 by trust.
         self.estimates = np.full(blocks * 35, _pairs((1 << 12, 1 << 12))[0])
         self.by_run, self.by_trust = self.block * 35, self.block * 35 + 27
-        self.at = np.zeros((2, blocks), "i8")
+        self.at = np.zeros(2 * blocks, "i8")
+        self.least, self.most = np.full(2 * blocks, 64, "u4"), np.full(2 * blocks, 60000, "u4")
         self.bounds = np.zeros((4, blocks), "u4")
         self.bounds[3] = 1 << HIT_BITS
 
@@ -71,10 +72,11 @@ class _Contexts:
         self.at2 = self.block2 + (self.last * 40503 + self.older * 9973 >> 4 & ORDER2 - 1)
         guess2 = self.guess2.take(self.at2)
         self.trust = guess2 & 7
-        np.add(self.by_run, self.recent, out=self.at[0])
-        np.add(self.by_trust, self.trust, out=self.at[1])
+        blocks = len(self.block)
+        np.add(self.by_run, self.recent, out=self.at[:blocks])
+        np.add(self.by_trust, self.trust, out=self.at[blocks:])
         self.found = self.estimates.take(self.at)
-        chances = np.minimum(np.maximum((self.found[0] + self.found[1]).view("u4"), 64), 60000)
+        chances = np.minimum(np.maximum((self.found[:blocks] + self.found[blocks:]).view("u4"), self.least), self.most)
         share2 = chances[::2]
         share1 = ((1 << HIT_BITS) - share2) * chances[1::2] >> HIT_BITS
         self.bounds[1] = share2
@@ -89,18 +91,23 @@ class _Contexts:
 
     def update(self, ids: np.ndarray, places: np.ndarray, outcome: np.ndarray) -> None:
         """Learn the ids that came; outcome is 0 for an order-2 hit, 1 for an order-1 hit, else 2."""
-        found = self.found.view("i4")
+        found = self.found.view("i4").reshape(2, -1)
         moved = _TARGETS.take(outcome).view("i4") - found
         moved >>= 4
         moved &= _MOVED.take(outcome).view("i4")
         moved += found
-        self.estimates[self.at] = moved.view("i8")
+        self.estimates[self.at] = moved.reshape(-1).view("i8")
         self.guess2[self.at2] = (places << 3) + _TRUSTS.take(outcome * 8 + self.trust)
         self.guess1[self.at1] = places
         self.recent = _RUNS.take(self.recent * 3 + outcome)
         self.older, self.last = self.last, ids
 
 
+def _outcome(wrong2: np.ndarray, missed: np.ndarray) -> np.ndarray:
+    """0 where the order-2 context was right, 1 where only the order-1 context was, else 2."""
+    return np.add(wrong2.view("u1"), missed.view("u1")).astype("i8")
+
+
 def _shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and whole shares of 2^SHARE_BITS that follow their counts, none of them 0."""
     distinct, counts = np.unique(ids, return_counts=True)
@@ -131,11 +138,11 @@ def _encode_segment(ids: np.ndarray) -> bytes:
         guess2, guess1 = contexts.predict()
         wrong2 = guess2 != now
         missed = wrong2 & (guess1 != now)
-        outcome = np.add(wrong2, missed, dtype="i8")
+        outcome = _outcome(wrong2, missed)
         hits[t] = contexts.part(outcome)
         contexts.update(steps[t].view("i4"), now, outcome)
         # An id that was predicted gets the whole range as its order-0 share, which codes nothing.
-        places[t, ~missed] = len(distinct)
+        np.copyto(places[t], len(distinct), where=~missed)
     begins, widths = np.append(np.cumsum(shares) - shares, 0).astype("u8"), np.append(shares, 1 << SHARE_BITS).astype("u8")
     state = np.full(blocks, _FLOOR, "u8")
     # Each block's words in the order in which they are read: its last state, then two places for each id.
@@ -144,7 +151,7 @@ def _encode_segment(ids: np.ndarray) -> bytes:
     def put(at: tuple[int, int], begin: np.ndarray, share: np.ndarray, bits: int) -> None:
         nonlocal state
         full = np.greater_equal(state, share << np.uint64(63 - bits), out=written[at])
-        words[at] = state & np.uint64(0xFFFFFFFF)
+        words[at] = state.view("u4")[::2]
         state = state >> full * _WORD
         state = state + state // share * (np.uint64(1 << bits) - share) + begin
 
@@ -168,15 +175,16 @@ def _decode_segment(data: memoryview) -> tuple[np.ndarray, int]:
     at = 20 + model_size
     steps, shares = np.frombuffer(zlib.decompress(data[20:at]), "<u4").reshape(2, kinds).astype("i8")
     distinct, begins = np.cumsum(steps).astype("i4"), np.cumsum(shares) - shares
-    kind_at = np.repeat(np.arange(kinds, dtype="i4"), shares)
-    begins, shares = begins.astype("u8"), shares.astype("u8")
+    kind_at = np.repeat(np.arange(kinds, dtype="u2" if kinds < 1 << 16 else "i4"), shares)
+    # An id that was predicted has the whole range as its order-0 share, which reads nothing.
+    begins, shares = np.append(begins, 0).astype("u8"), np.append(shares, 1 << SHARE_BITS).astype("u8")
     blocks, length = -(-n // BLOCK_IDS), min(BLOCK_IDS, n)
     used, sums = np.frombuffer(data[at:at + 8 * blocks], "<u4").reshape(2, blocks).astype("i8")
     at += 8 * blocks
     end = at + 4 * int(used.sum())
-    words = np.append(np.frombuffer(data[at:end], "<u4"), np.uint32(0)).astype("u8")
+    words = np.append(np.frombuffer(data[at:end], "<u4"), np.uint32(0))
     place = np.cumsum(used) - used
-    state = words[place] << _WORD | words[place + 1]
+    state = words[place].astype("u8") << _WORD | words[place + 1]
     place += 2
     contexts, steps = _Contexts(blocks), np.zeros((length, blocks), "<u4")
 
@@ -189,17 +197,14 @@ def _decode_segment(data: memoryview) -> tuple[np.ndarray, int]:
     for t in range(length):
         guess2, guess1 = contexts.predict()
         slot = state & np.uint64((1 << HIT_BITS) - 1)
-        outcome = np.add(*(slot.astype("u4") >= contexts.bounds[1:3]), dtype="i8")
+        wrong2, missed = slot.astype("u4") >= contexts.bounds[1:3]
+        outcome = _outcome(wrong2, missed)
         begin, share = contexts.part(outcome)
         state, place = take(state, place, slot, begin, share, HIT_BITS)
-        now = np.where(outcome == 0, guess2, guess1)
-        missed = np.flatnonzero(outcome == 2)
-        if len(missed):
-            own = state.take(missed)
-            slot = own & np.uint64((1 << SHARE_BITS) - 1)
-            now[missed] = kind = kind_at.take(slot.view("i8"))
-            state[missed], place[missed] = take(
-                own, place.take(missed), slot, begins.take(kind), shares.take(kind), SHARE_BITS)
+        slot = state & np.uint64((1 << SHARE_BITS) - 1)
+        kind = np.where(missed, kind_at.take(slot.view("i8")), kinds)
+        state, place = take(state, place, slot, begins.take(kind), shares.take(kind), SHARE_BITS)
+        now = np.where(missed, kind, np.where(wrong2, guess1, guess2)).astype("i4", copy=False)
         steps[t] = ids = distinct.take(now)
         contexts.update(ids, now, outcome)
     rows = np.ascontiguousarray(steps.T)

@@ -11,8 +11,8 @@ equal ids are each kept.
 
 from __future__ import annotations
 
-import json
 import os
+from codecs import charmap_decode
 from collections.abc import Iterator
 from itertools import compress
 from string import punctuation
@@ -20,13 +20,12 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from homefeed.llm.idcoder import decode_ids, encode_ids
-from homefeed.llm.texts import runs_of_texts
+from homefeed.llm.texts import join_bytes, runs_of_texts
 from homefeed.session import scratch_root
 from homefeed.sources.feed import read_table
 
@@ -34,69 +33,118 @@ END_ID = 2
 SHARD_IDS = 1 << 22
 KNOWN_PIECES = 400_000
 RUN_CHARS = 1 << 21
-WORD_END, TEXT_END = "\x01", "\x02"
+WORD_SLOTS = 1 << 20
+KNOWN_IDS = 1 << 22
 LETTER, DIGIT, MARK = 1, 2, 3
-BYTE_KINDS = np.array([
-    0 if b <= 32 else LETTER if b > 127 or chr(b).isalpha() else DIGIT if chr(b).isdigit() else MARK for b in range(256)], "u1")
+BYTE_KINDS = bytes(
+    0 if b <= 32 else LETTER if b > 127 or chr(b).isalpha() else DIGIT if chr(b).isdigit() else MARK for b in range(256))
+# Masks of a 64-bit number's first bytes, by how many.
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], "u8")
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], "u8")
 SHARDS = "task int, shard int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, coded binary"
 DOCUMENTS = "task int, shard int, doc_id bigint, offset bigint, n_tokens bigint, ids binary"
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = (b for b in range(256) if b not in plain)
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+def byte_letters() -> str:
+    """The letters that stand for the 256 bytes in byte-level vocabularies: printable ones for themselves."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in plain else next(others)) for b in range(256))
 
 
-class WordMerges:
-    """Merges the bytes of single words, a few times faster than a whole tokenizer would.
+class WordIds:
+    """The ids of single words, for which the tokenizer is asked once as long as they are remembered.
 
-    A closing byte that no word holds stands for the vocabulary's mark of a word's end.
+    Texts repeat most of their words, so whole texts are put together from remembered ids. A word of up to 16
+    bytes is its own key, two 64-bit numbers. It is kept in the one slot its key leads to, where it replaces another.
     """
 
-    def __init__(self, model: dict):
-        letters, suffix = byte_letters(), model["end_of_word_suffix"]
-
-        def spelled(token: str) -> bytes:
-            own = token.removesuffix(suffix)
-            return bytes(map(letters.__getitem__, own)) + (WORD_END.encode() if own != token else b"")
-
-        ends = [bytes([b]) + WORD_END.encode() for b in range(256)]
-        order = [*(bytes([b]) for b in range(256)), *ends, *(spelled("".join(pair)) for pair in model["merges"])]
-        ids = {spelled(token): i for token, i in model["vocab"].items() if all(c in letters for c in token)}
-        self.ids = np.array([ids[token] for token in order], "<u4")
-        self.closes = np.array([token.endswith(WORD_END.encode()) for token in order])
-        self.merge = tiktoken.Encoding(
-            "words", pat_str=rf"[^\s{WORD_END}]+{WORD_END}", mergeable_ranks={token: i for i, token in enumerate(order)}, special_tokens={}).encode_ordinary
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = Tokenizer.from_str(tokenizer.to_str())
+        # Words come to it normalised, split and spelled in the letters of its vocabulary.
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        self.letters = byte_letters().replace(byte_letters()[32], " ")
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.ids = np.zeros((2, WORD_SLOTS), "u8"), np.zeros(0, "<u4")
+        # Where a slot's ids begin and end among all remembered ones.
+        self.begins, self.ends = np.zeros(WORD_SLOTS, "i4"), np.zeros(WORD_SLOTS, "i4")
+
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of normalised words, and where each word's ids end."""
+        lines = [charmap_decode(b" ".join(words[i:i + 100]), "strict", self.letters)[0] for i in range(0, len(words), 100)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *(
+            np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False))])
+        return ids, np.flatnonzero(self.closes[ids]) + 1
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of normalised words, four bytes each."""
-        merged = np.array(self.merge("".join([word + WORD_END for word in words])), "i8")
-        ids, ends = self.ids[merged].tobytes(), (4 * np.flatnonzero(self.closes[merged]) + 4).tolist()
-        return [ids[start:end] for start, end in zip([0, *ends], ends)]
+        ids, ends = self._encode([word.encode() for word in words])
+        return cut_ids(ids, ends)
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of normalised texts of letters, ASCII and white space, four bytes each."""
-        marked = close_words(np.frombuffer((TEXT_END.join(texts) + 3 * TEXT_END).encode(), "u1"))
-        return [self.ids[np.array(self.merge(text), "i8")].tobytes()
-                for text in marked.tobytes().decode().split(TEXT_END)[:len(texts)]]
-
-
-def close_words(data: np.ndarray) -> np.ndarray:
-    """The bytes of texts with a closing byte after each run of letters, digit, run of marks and contraction."""
-    kind = BYTE_KINDS[data]
-    ends = (kind > 0) & ((kind == DIGIT) | (kind != np.append(kind[1:], 0)))
+        if len(self.ids) > KNOWN_IDS:
+            self._forget()
+        data, text_begins = join_bytes(texts)
+        data = data.tobytes() + bytes(16)
+        starts, ends = regular_words(data)
+        sizes = ends - starts
+        eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        keys, longer = np.zeros((2, len(starts)), "u8"), np.flatnonzero(sizes > 8)
+        keys[0] = eights[starts] & LOW_BYTES.take(sizes, mode="clip")
+        keys[1, longer] = eights[starts[longer] + 8] & LOW_BYTES.take(sizes[longer] - 8, mode="clip")
+        slots = ((keys[0] ^ keys[1] * SPREAD[1]) * SPREAD[0] >> np.uint64(64 - WORD_SLOTS.bit_length() + 1)).view("i8")
+        begins, stops = self.begins.take(slots), self.ends.take(slots)
+        new = np.flatnonzero((self.keys[0].take(slots) != keys[0]) | (self.keys[1].take(slots) != keys[1]) | (sizes > 16))
+        if len(new):
+            words = [data[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist())]
+            places = {word: i for i, word in enumerate(set(words))}
+            ids, id_ends = self._encode(list(places))
+            id_ends = np.append(0, id_ends) + len(self.ids)
+            place = np.fromiter(map(places.__getitem__, words), "i8", len(words))
+            begins[new], stops[new] = id_ends[place], id_ends[place + 1]
+            self.ids = np.concatenate([self.ids, ids])
+            kept = new[sizes[new] <= 16]
+            self.keys[:, slots[kept]] = keys[:, kept]
+            self.begins[slots[kept]], self.ends[slots[kept]] = begins[kept], stops[kept]
+        counts = stops - begins
+        id_ends = np.append(0, np.cumsum(counts, dtype="i8"))
+        found = self.ids.take(np.repeat(begins - id_ends[:-1], counts) + np.arange(id_ends[-1]))
+        return cut_ids(found, id_ends[np.searchsorted(starts, np.append(text_begins[1:], len(data)))])
+
+
+def cut_ids(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Cut ids, four bytes each, where the parts end."""
+    data, ends = ids.tobytes(), (4 * ends).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def regular_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of letters, digit, run of marks and contraction begins and ends.
+
+    The bytes begin and end with white space or zeros, at least two of them at the end.
+    """
+    kind, data = np.frombuffer(data.translate(BYTE_KINDS), "u1"), np.frombuffer(data, "u1")
+    ends = kind == DIGIT
+    ends[:-1] |= kind[1:] != kind[:-1]
+    ends &= kind > 0
     # An apostrophe after other marks belongs to them.
     quote = np.flatnonzero(data == ord("'"))
-    quote = quote[(quote == 0) | (kind[quote - 1] != MARK)]
+    quote = quote[kind[quote - 1] != MARK]
     first, second = data[quote + 1], data[quote + 2]
     short = np.isin(first, list(b"stmd"))
     long = np.isin(first.astype("i4") * 256 + second, [a * 256 + b for a, b in (b"re", b"ve", b"ll")])
     ends[quote[short | long]] = False
     ends[quote[short] + 1] = True
     ends[quote[long] + 2] = True
-    return np.insert(data, np.flatnonzero(ends) + 1, ord(WORD_END))
+    starts = kind[1:] > 0
+    starts &= ends[:-1] | (kind[:-1] == 0)
+    return np.flatnonzero(starts) + 1, np.flatnonzero(ends) + 1
 
 
 def is_regular(char: str) -> bool:
@@ -115,7 +163,7 @@ class PieceTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.merges = WordMerges(json.loads(self.tokenizer.to_str())["model"])
+        self.words = WordIds(self.tokenizer)
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, pieces: list[str]) -> None:
@@ -129,7 +177,7 @@ class PieceTokenizer:
         words = [word.lower() for word in words]
         plain = {word for word in words if word.isalpha()}
         others.update(marks, set(words) - plain)
-        for parts, encode in ((plain, self.merges.encode), (others, self._encode)):
+        for parts, encode in ((plain, self.words.encode), (others, self._encode)):
             new = list(parts.difference(self.known))
             self.known.update(zip(new, encode(new)))
         self.known.update((piece, self.known[word] + self.known[mark]) for piece, word, mark in zip(pieces, words, marks))
@@ -140,9 +188,13 @@ class PieceTokenizer:
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, four bytes each."""
         # "<|" may open one of the tokenizer's special tokens.
-        odd = {char for char in set().union(*texts) if not is_regular(char)}
-        regular = [odd.isdisjoint(text) and "<|" not in text and is_normalized("NFC", text) for text in texts]
-        whole = iter(self.merges.encode_texts([text.lower() for text in compress(texts, regular)]))
+        chars = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+        odd = np.bincount(chars) > 0
+        odd[[char for char in np.flatnonzero(odd).tolist() if is_regular(chr(char))]] = False
+        ends = np.cumsum([len(text) for text in texts])
+        irregular = set(np.searchsorted(ends, np.flatnonzero(odd.take(chars)), side="right").tolist())
+        regular = [i not in irregular and "<|" not in text and is_normalized("NFC", text) for i, text in enumerate(texts)]
+        whole = iter(self.words.encode_texts([text.lower() for text in compress(texts, regular)]))
         cut = iter(self._encode_pieces([text for text, is_whole in zip(texts, regular) if not is_whole]))
         return [next(whole if is_whole else cut) for is_whole in regular]
 
@@ -242,7 +294,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "task", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_tasks"))
     begins = sizes.withColumn("_shards", F.coalesce(F.sum("n_ids").over(before), F.lit(0))).join(tasks, "task").select(
         "task", "shard", (F.col("_tasks") + F.col("_shards")).alias("_begin"))
-    return shards.mapInArrow(_unpacked, DOCUMENTS).join(begins, ["task", "shard"]).select(
+    # One row for each shard of millions of ids: small enough to send to the documents instead of shuffling their ids.
+    return shards.mapInArrow(_unpacked, DOCUMENTS).join(F.broadcast(begins), ["task", "shard"]).select(
         "doc_id", (F.col("_begin") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 

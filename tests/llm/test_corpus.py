@@ -93,6 +93,23 @@ def test_regular_texts_are_tokenized_whole():
     assert tokenizer.encode_all(others + regular) == want[len(regular):] + want[:len(regular)]
 
 
+def test_repeated_words_are_tokenized_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["one Two one.", "", "two.. it's ONE", "\u00e9t\u00e9 3 abcdefgh abcdefghi abcdefghijklmnop abcdefghijklmnopq"]
+    want = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    tokenizer, asked = token_files.PieceTokenizer(definition), []
+    encode = tokenizer.words._encode
+    monkeypatch.setattr(tokenizer.words, "_encode", lambda words: asked.extend(words) or encode(words))
+    assert [tokenizer.encode_all(texts) for _ in range(3)] == [want] * 3
+    assert asked.count(b"one") == asked.count(b"two") == asked.count(b"abcdefghijklmnop") == 1
+    assert tokenizer.encode_all(["", ""]) == [b"", b""] and tokenizer.encode_all([""]) == [b""]
+    # Words that take each other's only slots keep their own ids.
+    monkeypatch.setattr(token_files, "WORD_SLOTS", 2)
+    crowded = token_files.PieceTokenizer(definition)
+    assert [crowded.encode_all(texts) for _ in range(3)] == [want] * 3
+
+
 def test_token_files_hold_every_document_in_order(spark, documents, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
